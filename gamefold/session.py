@@ -7,6 +7,8 @@ read from the session; this module never invents one.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 
@@ -22,6 +24,12 @@ def shared_dir(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def job_dir(spark: SparkSession, *parts: str) -> str:
-    """A folder for one job's outputs under the shared folder."""
-    return "/".join([shared_dir(spark), "gamefold", *parts])
+def job_dir(spark: SparkSession, *parts: str, source: str | None = None) -> str:
+    """A folder for one job's outputs under the shared folder.
+
+    Jobs that keep state between runs (stored tables, stream checkpoints) pass
+    their input folder as ``source``, so that runs over different inputs never
+    share state.
+    """
+    tail = [hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]] if source else []
+    return "/".join([shared_dir(spark), "gamefold", *parts, *tail])
