@@ -5,19 +5,18 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
-@F.pandas_udf("string")
-def normal_title(titles: pd.Series) -> pd.Series:
+def _normal_titles(titles: pd.Series) -> pd.Series:
+    return titles.str.normalize("NFC").str.strip().str.lower()
+
+
+def normal_title(title: Column) -> Column:
     """A title's loose form: Unicode NFC, outer white space removed, lower case.
 
     Spark has no Unicode normalization function, so this runs as an
     Arrow-batched pandas UDF.  Apply it to distinct titles, not to every row.
     Lower-casing is full Unicode lower-casing.
     """
-    return titles.str.normalize("NFC").str.strip().str.lower()
-
-
-def loose_title(title: Column) -> Column:
-    """Column form of :func:`normal_title`."""
-    return normal_title(title)
+    return F.pandas_udf(_normal_titles, T.StringType())(title)

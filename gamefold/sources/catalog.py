@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gamefold.sources.landed import CLASS_NAMES, data_lines, field_classes, lines_under
+from gamefold.sources.landed import class_name, data_lines, field_classes, lines_under
 
 INFERRED_TYPES = {"bigint": T.LongType(), "double": T.DoubleType(), "string": T.StringType()}
 
@@ -60,7 +60,7 @@ def infer_dataset_schema(lines: DataFrame, dataset: str, prefix: str, header: bo
         "dataset",
         F.col("position").cast("int").alias("position"),
         "column_name",
-        F.element_at(CLASS_NAMES, F.coalesce(F.col("cls"), F.lit(0)) + 1).alias("data_type"),
+        class_name(F.coalesce(F.col("cls"), F.lit(0))).alias("data_type"),
     )
 
 

@@ -100,4 +100,10 @@ def field_classes(values: F.Column) -> F.Column:
     )
 
 
-CLASS_NAMES = F.array(F.lit("string"), F.lit("bigint"), F.lit("double"), F.lit("string"))
+# Type names of the field classes, indexed by class.
+CLASS_NAMES = ["string", "bigint", "double", "string"]
+
+
+def class_name(cls: F.Column) -> F.Column:
+    """The type name of a field class (see :func:`field_classes`)."""
+    return F.element_at(F.array(*[F.lit(n) for n in CLASS_NAMES]), cls + 1)
