@@ -1,4 +1,4 @@
-"""CSV sinks and their readers.
+r"""CSV sinks and their readers.
 
 Two sets of text rules:
 
@@ -6,8 +6,9 @@ Two sets of text rules:
   trailing white space of text is removed on write and an empty text reads
   back as null.
 * lossless: a header, every value quoted, doubled quotes inside, white space
-  kept, and null written as an empty unquoted field while '' is written as
-  ``""``; reading back with the same rules gives the same rows.
+  kept, null written as the marker ``\N`` and '' as ``""``; reading back
+  with the same rules gives the same rows.  (A text value equal to the marker
+  itself would read back as null.)
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ LOSSLESS_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "multiLine": "true",
     "encoding": "UTF-8",
+    "nullValue": "\\N",
+    "emptyValue": "",
 }
 
 
