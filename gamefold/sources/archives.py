@@ -62,6 +62,8 @@ def _inventory(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def member_lines(text: str) -> list[str]:
     """Lines of a member's text: split at '\\n', no piece after a final newline,
     one trailing '\\r' removed from each line."""
+    if text == "":
+        return []
     pieces = text.split("\n")
     if text.endswith("\n"):
         pieces.pop()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import datetime
 import math
 import re
 
@@ -58,5 +59,23 @@ def bind(fields: list[str], types: list[str]) -> tuple:
     return tuple(out)
 
 
+def _cell(v):
+    if v is None:
+        return (0, 0)
+    if isinstance(v, float) and math.isnan(v):
+        return (1, 0)
+    if isinstance(v, (bool, int, float)):
+        return (2, v)
+    if isinstance(v, datetime.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+        return (4, v)
+    if isinstance(v, datetime.date):
+        return (5, v)
+    return (3, str(v))
+
+
 def key(row) -> tuple:
-    return tuple((v is None, "nan" if isinstance(v, float) and math.isnan(v) else ("" if v is None else v)) for v in row)
+    """A sortable, comparable form of a row: NaN equals NaN, None sorts first,
+    time zones resolved to UTC."""
+    return tuple(_cell(v) for v in row)
