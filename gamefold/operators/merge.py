@@ -16,12 +16,13 @@ title's sales releases:
          in (platform, year, genre, publisher) order, and metrics that are not
          multiplied, so purchases, hours and players are conserved.
 
-Plan notes: the per-title rollup is computed once and joined twice (the
-exchange is reused); both joins have a side that is unique on the title, so a
-title with many rows on the other side does not multiply work, and adaptive
-execution splits a skewed title partition.  No side is broadcast by hint: the
-title tables grow with the data, and adaptive execution broadcasts them only
-when their measured size is under the broadcast threshold.
+Plan notes: both joins of the original job become one full outer join of the
+stacked sales rows and attribute tuples with the per-title table, so the
+activity rollup is computed and shuffled once.  The per-title side is unique
+on the title, so a title with many sales rows does not multiply work, and
+adaptive execution splits a skewed title partition.  No side is broadcast by
+hint: the title tables grow with the data, and adaptive execution broadcasts
+one only when its measured size is under the broadcast threshold.
 """
 
 from __future__ import annotations
@@ -68,6 +69,13 @@ def merge_sources(
     and the two ``metrics`` (see :func:`gamefold.operators.rollup.activity_rollup`).
     ``exclude`` names the tuple columns the activity rows do not take from the
     sales table.  Output columns: the sales columns in order, then ``metrics``.
+
+    Plan: the sales rows and the attribute tuples are stacked and joined once,
+    full outer, to the per-title table.  A sales row takes its title's
+    metrics; a tuple row becomes an activity row when its title is active; an
+    active title that matches nothing becomes one activity row without
+    attributes.  So the activity rollup, the expensive side, is computed once
+    and shuffled once.
     """
     if attributes not in ATTRIBUTE_MODES:
         raise ValueError(f"attributes must be one of {ATTRIBUTE_MODES}, got {attributes!r}")
@@ -75,24 +83,37 @@ def merge_sources(
     tuples = distinct_attributes(sales)
     if attributes == "all":
         lookup = tuples.drop(*[c for c in exclude if c != key])
-        copies = tuple_counts(tuples, key)
+        per_title = rollup.join(tuple_counts(tuples, key), key, "left")
         factor = F.coalesce(F.col("m"), F.lit(1))
-        per_title = rollup.join(copies, key, "left")
     else:
         lookup = first_attributes(tuples, key).drop(*[c for c in exclude if c != key])
-        factor = F.lit(1)
         per_title = rollup
+        factor = F.lit(1)
 
-    title_metrics = per_title.select(
-        key,
-        *[c for c in (tag_column, measure) if c in rollup.columns],
+    titles = per_title.select(
+        F.col(key).alias("_title"),
+        F.col(tag_column).alias("_tag"),
+        F.col(measure).alias("_measure"),
         (F.col(hours) * factor).cast("double").alias(hours),
         (F.col(users) * factor).cast("bigint").alias(users),
     )
-
-    metric_fields = [T.StructField(hours, T.DoubleType()), T.StructField(users, T.LongType())]
-    target = T.StructType(sales.schema.fields + metric_fields)
-
-    sales_rows = sales.join(title_metrics.select(key, hours, users), key, "left")
-    activity_rows = title_metrics.join(lookup, key, "left")
-    return conform_to(sales_rows, target).unionByName(conform_to(activity_rows, target))
+    stacked = sales.withColumn("_sales", F.lit(True)).unionByName(
+        conform_to(lookup, sales.schema).withColumn("_sales", F.lit(False))
+    )
+    # Tuple rows of titles without activity are the only rows dropped.
+    joined = stacked.join(titles, stacked[key] == titles["_title"], "full_outer").where(
+        F.coalesce(F.col("_sales"), F.lit(True)) | F.col("_title").isNotNull()
+    )
+    is_sales = F.coalesce(F.col("_sales"), F.lit(False))
+    out = []
+    for f in sales.schema.fields:
+        if f.name == key:
+            col = F.coalesce(F.col(key), F.col("_title"))
+        elif f.name == tag_column:
+            col = F.when(is_sales, F.col(f.name)).otherwise(F.col("_tag").cast(f.dataType))
+        elif f.name == measure:
+            col = F.when(is_sales, F.col(f.name)).otherwise(F.col("_measure").cast(f.dataType))
+        else:
+            col = F.col(f.name)
+        out.append(col.alias(f.name))
+    return joined.select(*out, hours, users)
