@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# Functions of this module run on executors; ship them by value so executors
+# need not have the package on their import path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def _normal_titles(titles: pd.Series) -> pd.Series:
     return titles.str.normalize("NFC").str.strip().str.lower()
 

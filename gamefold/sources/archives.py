@@ -10,15 +10,23 @@ through the driver.
 
 from __future__ import annotations
 
+import sys
+
 import io
 import zipfile
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Functions of this module run on executors; ship them by value so executors
+# need not have the package on their import path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 INVENTORY_SCHEMA = "archive_name string, readable boolean, members int, csv_members int, uncompressed_bytes bigint"
 LINES_SCHEMA = "archive_name string, member_name string, line_no bigint, line string"
 LINES_STRUCT = T.StructType(
