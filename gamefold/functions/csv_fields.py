@@ -63,22 +63,23 @@ def is_double(text: Column) -> Column:
     return text.rlike(_DECIMAL) | text.rlike(_SPECIAL)
 
 
-def parse_field(text: Column, data_type: T.DataType) -> Column:
-    """Parse a field's text as ``data_type``; empty or unparsable text gives null."""
+def fits(text: Column, data_type: T.DataType) -> Column | None:
+    """True when ``text`` parses as ``data_type``; None for text columns, which
+    accept anything."""
     if isinstance(data_type, T.StringType):
-        return F.when(text != "", text)
+        return None
     if isinstance(data_type, T.IntegerType):
-        return F.when(is_int(text, 32), text.try_cast(T.IntegerType()))
+        return is_int(text, 32)
     if isinstance(data_type, T.LongType):
-        return F.when(is_int(text, 64), text.try_cast(T.LongType()))
+        return is_int(text, 64)
     if isinstance(data_type, T.DoubleType):
-        return F.when(is_double(text), text.try_cast(T.DoubleType()))
-    raise ValueError(f"no parser for {data_type.simpleString()}")
+        return is_double(text)
+    raise ValueError(f"cannot parse CSV text as {data_type.simpleString()}")
 
 
-def parse_fields(values: Column, schema: T.StructType) -> list[Column]:
-    """Bind field values by position to ``schema``; missing fields are null."""
-    return [
-        parse_field(F.get(values, i), field.dataType).alias(field.name)
-        for i, field in enumerate(schema.fields)
-    ]
+def parse_field(text: Column, data_type: T.DataType) -> Column:
+    """Parse a field's text as ``data_type``; empty or unparsable text gives null."""
+    ok = fits(text, data_type)
+    if ok is None:
+        return F.when(text != "", text)
+    return F.when(ok, text.try_cast(data_type))

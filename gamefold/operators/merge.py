@@ -9,14 +9,14 @@ Two attribute modes decide how activity rows pick up the text attributes of a
 title's sales releases:
 
 ``all``  (default) one activity row per distinct tuple of the sales table's
-         text columns with that title, as the original job did.  A title with
+         text columns with that title; this is the merged table's definition.  A title with
          ``m`` tuples gets ``m`` activity rows, and its hours and players are
          multiplied by ``m`` on every row of the title.
 ``one``  one activity row per title, with the attributes of its smallest tuple
          in (platform, year, genre, publisher) order, and metrics that are not
          multiplied, so purchases, hours and players are conserved.
 
-Plan notes: both joins of the original job become one full outer join of the
+Plan notes: the attribute lookup and the metric attachment are one full outer join of the
 stacked sales rows and attribute tuples with the per-title table, so the
 activity rollup is computed and shuffled once.  The per-title side is unique
 on the title, so a title with many sales rows does not multiply work, and

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gamefold.functions.csv_fields import clean_line, fields, is_double, is_int
+from gamefold.functions.csv_fields import clean_line, fields, fits, is_double, is_int, parse_field
 
 LINE_KEY = ["file_name", "line_no"]
 
@@ -42,21 +42,7 @@ def data_lines(lines: DataFrame, header: bool = False) -> DataFrame:
 
 def bind(values: F.Column, schema: T.StructType) -> list[F.Column]:
     """Field values bound by position to ``schema``, parsed strictly."""
-    cols = []
-    for i, field in enumerate(schema.fields):
-        text = F.get(values, i)
-        if isinstance(field.dataType, T.StringType):
-            parsed = F.when(text != "", text)
-        elif isinstance(field.dataType, T.IntegerType):
-            parsed = F.when(is_int(text, 32), text.try_cast(T.IntegerType()))
-        elif isinstance(field.dataType, T.LongType):
-            parsed = F.when(is_int(text, 64), text.try_cast(T.LongType()))
-        elif isinstance(field.dataType, T.DoubleType):
-            parsed = F.when(is_double(text), text.try_cast(T.DoubleType()))
-        else:
-            raise ValueError(f"cannot parse CSV text as {field.dataType.simpleString()}")
-        cols.append(parsed.alias(field.name))
-    return cols
+    return [parse_field(F.get(values, i), f.dataType).alias(f.name) for i, f in enumerate(schema.fields)]
 
 
 def parse_lines(lines: DataFrame, schema: T.StructType, header: bool = False) -> DataFrame:
@@ -77,15 +63,9 @@ def check_lines(lines: DataFrame, schema: T.StructType, header: bool = False) ->
     reason = F.when(F.size("values") != n, F.lit("field count"))
     for i, field in enumerate(schema.fields):
         text = F.get(F.col("values"), i)
-        if isinstance(field.dataType, T.IntegerType):
-            ok = is_int(text, 32)
-        elif isinstance(field.dataType, T.LongType):
-            ok = is_int(text, 64)
-        elif isinstance(field.dataType, T.DoubleType):
-            ok = is_double(text)
-        else:
-            continue
-        reason = reason.when((text != "") & ~ok, F.lit(f"bad {field.name}"))
+        ok = fits(text, field.dataType)
+        if ok is not None:
+            reason = reason.when((text != "") & ~ok, F.lit(f"bad {field.name}"))
     return (
         parsed.select(*LINE_KEY, "line", reason.alias("reason"))
         .where(F.col("reason").isNotNull())
