@@ -57,6 +57,49 @@ class BatchLog:
         return rows.where(F.col(BATCH) == last).drop(BATCH)
 
 
+class PartitionedBatchLog(BatchLog):
+    """A :class:`BatchLog` whose batches are also partitioned by ``part``, so a
+    batch can read only the earlier rows that share its ``part`` values."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, part: str, part_type: T.DataType):
+        super().__init__(spark, path, schema)
+        self.part = part
+        self.part_type = part_type
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        (
+            df.select(*self.schema.fieldNames(), self.part)
+            .write.mode("overwrite")
+            .partitionBy(self.part)
+            .parquet(f"{self.path}/{BATCH}={batch_id}")
+        )
+
+    def _read(self) -> DataFrame:
+        full = T.StructType(
+            self.schema.fields + [T.StructField(BATCH, T.LongType()), T.StructField(self.part, self.part_type)]
+        )
+        try:
+            return self.spark.read.schema(full).parquet(self.path).drop(self.part)
+        except AnalysisException:
+            return self.spark.createDataFrame([], full).drop(self.part)
+
+    def before_in(self, batch_id: int, values: list) -> DataFrame:
+        """Rows of earlier batches whose ``part`` is one of ``values`` (None
+        stands for null); only those partitions are listed and read."""
+        full = T.StructType(
+            self.schema.fields + [T.StructField(BATCH, T.LongType()), T.StructField(self.part, self.part_type)]
+        )
+        try:
+            rows = self.spark.read.schema(full).parquet(self.path)
+        except AnalysisException:
+            return self.spark.createDataFrame([], self.schema)
+        known = [v for v in values if v is not None]
+        keep = F.col(self.part).isin(known) if known else F.lit(False)
+        if any(v is None for v in values):
+            keep = keep | F.col(self.part).isNull()
+        return rows.where((F.col(BATCH) < batch_id) & keep).drop(BATCH, self.part)
+
+
 def run_batches(
     stream: DataFrame,
     process: Callable[[DataFrame, int], None],
