@@ -20,9 +20,22 @@ def cleaned_sales(spark: SparkSession, folder: str, policy: str = "use_zero") ->
     return clean_table(read_sales(spark, folder), policy)
 
 
+def rolled_up_activity(spark: SparkSession, folder: str, policy: str = "use_zero") -> DataFrame:
+    """The per-title rollup of the activity log cleaned with ``policy``.
+
+    The raw log is hash-partitioned once by (title, user).  Exact duplicates
+    share their title and user, so deduplication needs no further shuffle, and
+    the distinct-user step then shuffles at most two rows per (title, user)
+    (a null and a filled spelling) instead of one per pair and upstream task.
+    A title holding a large share of the rows is spread over its users.
+    """
+    raw = read_activity(spark, folder).repartition("game_name", "user_id")
+    return activity_rollup(clean_table(raw, policy))
+
+
 def merged(spark: SparkSession, folder: str, policy: str = "use_zero", attributes: str = "all") -> DataFrame:
     """The merged table over inputs cleaned with ``policy``."""
-    rollup = activity_rollup(cleaned_activity(spark, folder, policy))
+    rollup = rolled_up_activity(spark, folder, policy)
     return merge_sources(cleaned_sales(spark, folder, policy), rollup, attributes=attributes)
 
 
@@ -67,7 +80,7 @@ def distinct_title_attributes(spark: SparkSession, folder: str) -> DataFrame:
 
 def title_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """One row per title of the cleaned activity log, shaped like a sales row."""
-    return activity_rollup(cleaned_activity(spark, folder))
+    return rolled_up_activity(spark, folder)
 
 
 def merge_sources_all(spark: SparkSession, folder: str) -> DataFrame:
