@@ -164,23 +164,36 @@ def title_release_fanout(spark: SparkSession, folder: str) -> DataFrame:
 def merge_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts and purchase units of the merged table against its inputs.
 
-    Each figure is a scalar subquery; the result is their one row.
+    Each input is read in one aggregation pass whose one-row result is a
+    scalar subquery (a struct of its figures); the answer is their one row.
     """
     activity = cleaned_activity(spark, folder)
     sales = cleaned_sales(spark, folder)
     table = merged(spark, folder)
-    steam = table.where((F.col("platform") == "steam") & F.col("release_id").isNull())
-    titles = title_totals(activity).select("name")
+    steam = (F.col("platform") == "steam") & F.col("release_id").isNull()
+    merged_stats = table.agg(
+        F.struct(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(steam).alias("steam"),
+            F.sum(F.when(steam, F.col("global_sales") * F.lit(1_000_000.0))).alias("units"),
+        )
+    ).scalar()
+    titles = title_totals(activity)
     copies = tuple_counts(distinct_attributes(sales))
-    fanned = titles.join(copies, "name", "left").agg(F.sum(F.coalesce("m", F.lit(1))))
+    activity_stats = titles.join(copies, "name", "left").agg(
+        F.struct(
+            F.sum(F.coalesce("m", F.lit(1))).alias("fanned"),
+            F.sum("units").alias("units"),
+        )
+    ).scalar()
     sales_rows = sales.agg(F.count(F.lit(1))).scalar()
     return spark.range(1).select(
         sales_rows.alias("sales_rows"),
-        steam.agg(F.count(F.lit(1))).scalar().alias("steam_rows"),
-        table.agg(F.count(F.lit(1))).scalar().alias("merged_rows"),
-        (sales_rows + F.coalesce(fanned.scalar(), F.lit(0))).cast("bigint").alias("expected_rows"),
-        F.coalesce(activity.agg(conditional_sum("operation", "purchase", "value")).scalar(), F.lit(0.0)).alias("purchase_units"),
-        F.coalesce(steam.agg(F.sum(F.col("global_sales") * F.lit(1_000_000.0))).scalar(), F.lit(0.0)).alias("merged_units"),
+        merged_stats["steam"].alias("steam_rows"),
+        merged_stats["rows"].alias("merged_rows"),
+        (sales_rows + F.coalesce(activity_stats["fanned"], F.lit(0))).cast("bigint").alias("expected_rows"),
+        F.coalesce(activity_stats["units"], F.lit(0.0)).alias("purchase_units"),
+        F.coalesce(merged_stats["units"], F.lit(0.0)).alias("merged_units"),
     )
 
 
