@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -100,23 +101,31 @@ class PartitionedBatchLog(BatchLog):
         return rows.where((F.col(BATCH) < batch_id) & keep).drop(BATCH, self.part)
 
 
+def start_batches(
+    stream: DataFrame,
+    process: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Start ``process`` on the stream's micro-batches.
+
+    With ``every`` (for example ``"1 minute"``) the query keeps running and
+    triggers on that interval; without it, it processes what is available now
+    and stops.  Progress is kept in ``checkpoint``; a later start continues
+    after the last committed batch and a batch interrupted mid-way is replayed.
+    """
+    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.start()
+
+
 def run_batches(
     stream: DataFrame,
     process: Callable[[DataFrame, int], None],
     checkpoint: str,
 ) -> None:
-    """Run ``process`` on every micro-batch available now, then stop.
-
-    Progress is kept in ``checkpoint``; a later run continues after the last
-    committed batch and a batch interrupted mid-way is replayed.
-    """
-    query = (
-        stream.writeStream.foreachBatch(process)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    """Run ``process`` on every micro-batch available now, then stop."""
+    start_batches(stream, process, checkpoint).awaitTermination()
 
 
 def run_to_files(stream: DataFrame, path: str, checkpoint: str) -> None:
