@@ -128,17 +128,21 @@ def run_batches(
     start_batches(stream, process, checkpoint).awaitTermination()
 
 
-def run_to_files(stream: DataFrame, path: str, checkpoint: str) -> None:
+def start_to_files(stream: DataFrame, path: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Append a stateless stream to a parquet folder with exactly-once commits."""
-    query = (
+    writer = (
         stream.writeStream.format("parquet")
         .option("path", path)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
     )
-    query.awaitTermination()
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def run_to_files(stream: DataFrame, path: str, checkpoint: str) -> None:
+    """Append what the stream has now to a parquet folder, then stop."""
+    start_to_files(stream, path, checkpoint).awaitTermination()
 
 
 def null_safe_match(left: DataFrame, right: DataFrame, keys: list[str]):
