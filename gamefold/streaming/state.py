@@ -106,6 +106,7 @@ def start_batches(
     process: Callable[[DataFrame, int], None],
     checkpoint: str,
     every: str | None = None,
+    mode: str = "append",
 ) -> StreamingQuery:
     """Start ``process`` on the stream's micro-batches.
 
@@ -114,7 +115,7 @@ def start_batches(
     and stops.  Progress is kept in ``checkpoint``; a later start continues
     after the last committed batch and a batch interrupted mid-way is replayed.
     """
-    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.outputMode(mode).foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.start()
 
@@ -123,9 +124,10 @@ def run_batches(
     stream: DataFrame,
     process: Callable[[DataFrame, int], None],
     checkpoint: str,
+    mode: str = "append",
 ) -> None:
     """Run ``process`` on every micro-batch available now, then stop."""
-    start_batches(stream, process, checkpoint).awaitTermination()
+    start_batches(stream, process, checkpoint, mode=mode).awaitTermination()
 
 
 def start_to_files(stream: DataFrame, path: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
@@ -143,12 +145,3 @@ def start_to_files(stream: DataFrame, path: str, checkpoint: str, every: str | N
 def run_to_files(stream: DataFrame, path: str, checkpoint: str) -> None:
     """Append what the stream has now to a parquet folder, then stop."""
     start_to_files(stream, path, checkpoint).awaitTermination()
-
-
-def null_safe_match(left: DataFrame, right: DataFrame, keys: list[str]):
-    """Join condition equating ``keys`` with null equal to null."""
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
