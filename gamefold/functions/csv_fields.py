@@ -16,18 +16,20 @@ from pyspark.sql import types as T
 # One field: a quoted field that ends at a comma or the line's end, or any run
 # of characters up to the next comma.  Each field starts at the line's start or
 # right after a comma.
-_FIELD = r'(?:^|(?<=,))("(?:[^"]|"")*"(?=,|$)|[^,]*)'
+_FIELD = r'(?:^|(?<=,))("(?:[^"]|"")*"(?=,|\z)|[^,]*)'
 
+# Patterns end with \z (the very end of the text): Java's $ would also match
+# before a final line terminator.
 # A signed run of digits.
-_INTEGER = r"^[+-]?[0-9]+$"
+_INTEGER = r"^[+-]?[0-9]+\z"
 # A decimal number with an optional exponent, or NaN / Infinity.
-_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_SPECIAL = r"^([+-]?Infinity|NaN)$"
+_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_SPECIAL = r"^([+-]?Infinity|NaN)\z"
 
 
 def clean_line(line: Column) -> Column:
     """Remove a leading byte-order mark and one trailing carriage return."""
-    return F.regexp_replace(F.regexp_replace(line, "^﻿", ""), "\r$", "")
+    return F.regexp_replace(F.regexp_replace(line, "^\ufeff", ""), r"\r\z", "")
 
 
 def raw_fields(line: Column) -> Column:

@@ -93,7 +93,10 @@ def catalog_landed_datasets(spark: SparkSession, folder: str) -> DataFrame:
         schema_rows = schema_rows.checkpoint()
         path = job_dir(spark, "landed", dataset, source=folder)
         data_lines(lines_under(lines, prefix), header=header).select("text").write.mode("overwrite").text(path)
-        register_csv_table(spark, CATALOG_DATABASE, dataset, path, schema_of(schema_rows.collect()), header=False)
+        register_csv_table(
+            spark, CATALOG_DATABASE, dataset, path, schema_of(schema_rows.collect()), header=False,
+            database_location=job_dir(spark, "warehouse", f"{CATALOG_DATABASE}.db"),
+        )
         inferred = schema_rows if inferred is None else inferred.unionByName(schema_rows)
     return inferred
 

@@ -65,10 +65,21 @@ def infer_dataset_schema(lines: DataFrame, dataset: str, prefix: str, header: bo
 
 
 def register_csv_table(
-    spark: SparkSession, database: str, table: str, path: str, schema: T.StructType, header: bool
+    spark: SparkSession,
+    database: str,
+    table: str,
+    path: str,
+    schema: T.StructType,
+    header: bool,
+    database_location: str | None = None,
 ) -> None:
-    """Create ``database`` if absent and (re)register ``table`` over the CSV folder."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    """Create ``database`` if absent and (re)register ``table`` over the CSV folder.
+
+    The table is external: dropping or replacing its registration never touches
+    the files.  ``database_location`` places a newly created database.
+    """
+    where = f" LOCATION '{database_location}'" if database_location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
     spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{table}`")
     spark.catalog.createTable(
         f"{database}.{table}",
