@@ -95,3 +95,14 @@ TOP_TITLES_BY_PLAY_HOURS_SQL = _TITLES + """
 SELECT CAST(row_number() OVER (ORDER BY played DESC, name ASC) AS INTEGER) AS rank,
        name, played AS total_play_hours
 FROM titles QUALIFY rank <= 20"""
+
+TITLE_DAILY_ENGAGEMENT_SQL = """
+WITH events AS (
+  SELECT DISTINCT user_id, game_name, operation, value, extra, event_time FROM play_log
+  WHERE event_time IS NOT NULL AND game_name IS NOT NULL
+)
+SELECT CAST(timezone('UTC', event_time) AS DATE) AS day, game_name,
+       count(*) FILTER (WHERE operation = 'purchase') AS purchases,
+       sum(CASE WHEN operation = 'play' AND value IS NOT NULL THEN value ELSE 0.0 END) AS play_hours,
+       count(DISTINCT user_id) AS players
+FROM events GROUP BY 1, 2"""

@@ -223,3 +223,24 @@ def top_titles_by_play_hours(spark: SparkSession, folder: str) -> DataFrame:
     rollup = activity_rollup(cleaned_activity(spark, folder))
     order = [F.col("total_play_hours").desc(), F.col("name").asc()]
     return ranked_top(rollup, order, 20, ["name", "total_play_hours"])
+
+
+def title_daily_engagement(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC event day and title: purchase events, hours played and players.
+
+    Copies of one event (rows equal in every column but ``received_at``) count
+    once; rows without an event time or a title are left out.  Play hours sum
+    the non-null values of play events; players are distinct non-null users.
+    The per-(day, title, user) step of the distinct count spreads a busy title
+    over its users before the per-(day, title) step.
+    """
+    log = read_table(spark, folder, "play_log").where(
+        F.col("event_time").isNotNull() & F.col("game_name").isNotNull()
+    )
+    events = log.select("user_id", "game_name", "operation", "value", "extra", "event_time").dropDuplicates()
+    play = (F.col("operation") == "play") & F.col("value").isNotNull()
+    return events.groupBy(utc_day(F.col("event_time")).alias("day"), "game_name").agg(
+        F.count_if(F.col("operation") == "purchase").alias("purchases"),
+        F.sum(F.when(play, F.col("value")).otherwise(F.lit(0.0))).alias("play_hours"),
+        F.count_distinct("user_id").alias("players"),
+    )

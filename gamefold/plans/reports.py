@@ -102,3 +102,12 @@ def sales_vs_play_hours_keyed(spark: SparkSession, folder: str) -> DataFrame:
 def report_suite(spark: SparkSession, folder: str) -> DataFrame:
     """All five reports from one merged table, saved under the job folder."""
     return report_suite_of(merged(spark, folder), job_dir(spark, "reports"))
+
+
+def publisher_platform_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Global sales and row count per (publisher, platform) of the merged table:
+    the cross-tab that the top-20 breakdowns flatten.  Nulls are groups."""
+    return merged(spark, folder).groupBy("publisher", "platform").agg(
+        F.sum("global_sales").alias("total_global_sales"),
+        F.count(F.lit(1)).alias("rows"),
+    )

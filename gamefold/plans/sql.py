@@ -180,3 +180,6 @@ UNION ALL
 SELECT 'sales_vs_unique_player_on_steam', CAST(NULL AS VARCHAR), sum(global_sales),
        CAST(max(unique_player_on_steam) AS DOUBLE)
 FROM merged WHERE unique_player_on_steam IS NOT NULL AND global_sales IS NOT NULL GROUP BY name"""
+PUBLISHER_PLATFORM_SALES_SQL = MERGED_USE_ZERO + """
+SELECT publisher, platform, sum(global_sales) AS total_global_sales, count(*) AS rows
+FROM merged GROUP BY publisher, platform"""

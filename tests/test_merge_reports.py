@@ -33,6 +33,7 @@ CASES = [
     (rp.sales_vs_unique_players, sql.SALES_VS_UNIQUE_PLAYERS_SQL),
     (rp.sales_vs_play_hours_keyed, sql.SALES_VS_PLAY_HOURS_KEYED_SQL),
     (rp.report_suite, sql.REPORT_SUITE_SQL),
+    (rp.publisher_platform_sales, sql.PUBLISHER_PLATFORM_SALES_SQL),
 ]
 
 
