@@ -7,16 +7,14 @@ from pyspark.sql import functions as F
 
 from gamefold.schemas import ACTIVITY_SCHEMA
 from gamefold.session import job_dir
-from gamefold.sources.archives import LINES_STRUCT, archive_inventory, csv_member_lines
+from gamefold.sources.archives import LINES_STRUCT, archive_inventory, unpack
 from gamefold.sources.landed import bind, data_lines
-from gamefold.sources.sinks import land_csv, read_landed_csv
+from gamefold.sources.sinks import LOSSLESS_OPTIONS, read_landed_csv
 from gamefold.sources.tables import read_table
 
 
-def _quarantine(spark: SparkSession, archives: DataFrame, path: str) -> None:
-    """Save the names of archives that cannot be opened."""
-    inventory = archive_inventory(archives)
-    inventory.where(~F.col("readable")).select("archive_name").write.mode("overwrite").parquet(path)
+def _kind() -> F.Column:
+    return F.when(F.col("member_name").isNull(), F.lit("unreadable")).otherwise(F.lit("lines"))
 
 
 def archive_member_inventory(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,18 +24,39 @@ def archive_member_inventory(spark: SparkSession, folder: str) -> DataFrame:
 
 def land_archived_datasets(spark: SparkSession, folder: str) -> DataFrame:
     """Unpack every CSV member's lines into a landing folder, replacing the
-    previous copy, and list archives that cannot be opened."""
+    previous copy, and list archives that cannot be opened.
+
+    One pass over the archives writes both: the lines under
+    ``kind=lines`` and the unreadable archives' names under ``kind=unreadable``.
+    """
     archives = read_table(spark, folder, "dataset_archives")
     out = job_dir(spark, "archives", source=folder)
-    land_csv(csv_member_lines(archives), f"{out}/landing")
-    _quarantine(spark, archives, f"{out}/unreadable")
-    return read_landed_csv(spark, f"{out}/landing", LINES_STRUCT)
+    rows = unpack(archives)
+    rows.withColumn("kind", _kind()).write.mode("overwrite").partitionBy("kind").options(**LOSSLESS_OPTIONS).csv(out)
+    return read_landed_csv(spark, f"{out}/kind=lines", LINES_STRUCT)
+
+
+def unreadable_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Archives the last landing found unreadable."""
+    out = job_dir(spark, "archives", source=folder)
+    return read_landed_csv(spark, f"{out}/kind=unreadable", LINES_STRUCT).select("archive_name")
 
 
 def load_archived_activity(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed activity rows straight from the archives' activity CSV members."""
+    """Typed activity rows straight from the archives' activity CSV members.
+
+    One pass over the archives parses the activity members and lists the
+    archives that cannot be opened; both are stored (``kind=rows`` and
+    ``kind=unreadable``) and the parsed rows are read back.
+    """
     archives = read_table(spark, folder, "dataset_archives")
-    _quarantine(spark, archives, job_dir(spark, "archives", "unreadable_activity", source=folder))
-    lines = csv_member_lines(archives, basename_prefix="activity")
-    parsed = data_lines(lines)
-    return parsed.select("archive_name", "member_name", "line_no", *bind(F.col("values"), ACTIVITY_SCHEMA))
+    out = job_dir(spark, "archives", "activity", source=folder)
+    rows = unpack(archives, basename_prefix="activity")
+    parsed = data_lines(rows.where(F.col("member_name").isNotNull()))
+    typed = parsed.select("archive_name", "member_name", "line_no", *bind(F.col("values"), ACTIVITY_SCHEMA))
+    unreadable = rows.where(F.col("member_name").isNull()).select("archive_name")
+    both = typed.withColumn("kind", F.lit("rows")).unionByName(
+        unreadable.withColumn("kind", F.lit("unreadable")), allowMissingColumns=True
+    )
+    both.write.mode("overwrite").partitionBy("kind").parquet(out)
+    return spark.read.parquet(f"{out}/kind=rows")

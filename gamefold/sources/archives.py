@@ -84,12 +84,12 @@ def _wanted(member: str, basename_prefix: str) -> bool:
     return lower.endswith(".csv") and base.startswith(basename_prefix)
 
 
-def _lines(basename_prefix: str):
+def _lines(basename_prefix: str, with_unreadable: bool = False):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         out: dict[str, list] = {"archive_name": [], "member_name": [], "line_no": [], "line": []}
 
         def flush() -> pd.DataFrame:
-            frame = pd.DataFrame(out)
+            frame = pd.DataFrame(out).astype({"line_no": "Int64"})
             for v in out.values():
                 v.clear()
             return frame
@@ -98,6 +98,11 @@ def _lines(basename_prefix: str):
             for name, content in zip(batch["archive_name"], batch["content"]):
                 archive = _open(content)
                 if archive is None:
+                    if with_unreadable:
+                        out["archive_name"].append(name)
+                        out["member_name"].append(None)
+                        out["line_no"].append(None)
+                        out["line"].append(None)
                     continue
                 for info in archive.infolist():
                     if info.filename.endswith("/") or not _wanted(info.filename, basename_prefix):
@@ -136,6 +141,13 @@ def csv_member_lines(archives: DataFrame, basename_prefix: str = "") -> DataFram
     return spread(archives).mapInPandas(_lines(basename_prefix.lower()), LINES_SCHEMA)
 
 
+def unpack(archives: DataFrame, basename_prefix: str = "") -> DataFrame:
+    """Lines of CSV members as in :func:`csv_member_lines`, plus one row per
+    archive that does not open, with null ``member_name``, ``line_no`` and
+    ``line``; one pass over the archives gives both."""
+    return spread(archives).mapInPandas(_lines(basename_prefix.lower(), with_unreadable=True), LINES_SCHEMA)
+
+
 def unreadable_archives(archives: DataFrame) -> DataFrame:
     """Names of archives that do not open as zip files."""
     return archive_inventory(archives).where(~F.col("readable")).select("archive_name")

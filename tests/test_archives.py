@@ -71,3 +71,11 @@ def test_member_lines_rules():
     assert member_lines("a\n") == ["a"]
     assert member_lines("") == []
     assert member_lines("x\r\r\n") == ["x\r"]
+
+
+def test_unreadable_archives_are_listed_from_the_same_pass(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    archives.land_archived_datasets(spark, folder)
+    want = sorted(r["archive_name"] for r in brute.table(folder, "dataset_archives") if _open(r["content"]) is None)
+    assert sorted(r[0] for r in archives.unreadable_names(spark, folder).collect()) == want
+    assert want
