@@ -129,3 +129,14 @@ def test_title_match_audit(spark, data_root, log):
     got = [tuple(r) for r in audits.title_match_audit(spark, folder).collect()]
     assert sorted(got) == sorted(want)
     assert want
+
+
+def test_prediction_equals_least_squares_fit(spark, data_root):
+    rows = models.predict_title_sales_from_activity(spark, f"{data_root}/sf0.01").collect()
+    train = [r for r in rows if not r["scored"] and not math.isnan(r["known_sales"])]
+    x = np.column_stack([np.ones(len(train))] + [[r[c] for r in train] for c in ("units", "hours", "players")])
+    y = np.array([r["known_sales"] for r in train])
+    beta, *_ = np.linalg.lstsq(x, y, rcond=None)
+    for r in rows:
+        want = beta[0] + beta[1] * r["units"] + beta[2] * r["hours"] + beta[3] * r["players"]
+        assert math.isclose(r["predicted_sales"], want, rel_tol=1e-6, abs_tol=1e-6)
