@@ -10,7 +10,7 @@ from gamefold.functions.titles import normal_title
 from gamefold.operators.merge import distinct_attributes, tuple_counts
 from gamefold.operators.rollup import conditional_sum, title_totals
 from gamefold.operators.topn import ranked_top
-from gamefold.plans.merge_jobs import cleaned_activity, cleaned_sales, merged
+from gamefold.plans.merge_jobs import cleaned_activity, cleaned_sales, merged, rolled_up_activity
 from gamefold.sources.tables import read_table
 
 RECOGNIZED_OPERATIONS = ("purchase", "play")
@@ -218,9 +218,7 @@ def engagement_by_publisher(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_titles_by_play_hours(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 titles with the most hours played (NaN above any number), ranked."""
-    from gamefold.operators.rollup import activity_rollup
-
-    rollup = activity_rollup(cleaned_activity(spark, folder))
+    rollup = rolled_up_activity(spark, folder)
     order = [F.col("total_play_hours").desc(), F.col("name").asc()]
     return ranked_top(rollup, order, 20, ["name", "total_play_hours"])
 

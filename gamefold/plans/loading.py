@@ -8,7 +8,6 @@ shared folder, in a sub-folder keyed by the input folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from gamefold.operators.cleaning import clean_table

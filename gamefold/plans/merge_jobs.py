@@ -8,7 +8,7 @@ from gamefold.operators.cleaning import clean_table, dedup_rows, drop_null_rows,
 from gamefold.operators.merge import distinct_attributes, merge_sources
 from gamefold.operators.rollup import activity_rollup
 from gamefold.session import job_dir
-from gamefold.sources.sinks import sink_csv, read_csv_folder
+from gamefold.sources.sinks import read_csv_folder, sink_csv
 from gamefold.sources.tables import read_activity, read_sales
 
 
