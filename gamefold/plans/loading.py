@@ -140,11 +140,9 @@ def run_merge_and_reports(spark: SparkSession, folder: str) -> DataFrame:
     activity_spec = resolve_spec(specs, "activity")
     sales_spec = resolve_spec(specs, "sales")
     lines = read_table(spark, folder, "landed_lines")
-    activity = (
-        parse_lines(lines_under(lines, activity_spec.location), activity_spec.declared_schema(), activity_spec.has_header)
-        .drop(*LINE_KEY)
-        .repartition("game_name", "user_id")
-    )
+    activity = parse_lines(
+        lines_under(lines, activity_spec.location), activity_spec.declared_schema(), activity_spec.has_header
+    ).drop(*LINE_KEY)
     sales = parse_lines(lines_under(lines, sales_spec.location), SALES_SCHEMA, header=True).drop(*LINE_KEY)
     policy = activity_spec.handle_nulls
     table = merge_sources(clean_table(sales, policy), activity_rollup(clean_table(activity, policy)))

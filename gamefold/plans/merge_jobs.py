@@ -23,14 +23,13 @@ def cleaned_sales(spark: SparkSession, folder: str, policy: str = "use_zero") ->
 def rolled_up_activity(spark: SparkSession, folder: str, policy: str = "use_zero") -> DataFrame:
     """The per-title rollup of the activity log cleaned with ``policy``.
 
-    The raw log is hash-partitioned once by (title, user).  Exact duplicates
-    share their title and user, so deduplication needs no further shuffle, and
-    the distinct-user step then shuffles at most two rows per (title, user)
-    (a null and a filled spelling) instead of one per pair and upstream task.
-    A title holding a large share of the rows is spread over its users.
+    Every shuffle in this plan is preceded by a map-side combine: the
+    deduplication is hashed on all five columns, the distinct-user step on
+    (title, user) and the final step on the title, so neither a title nor a
+    single busy (title, user) pair holding a large share of the rows sends
+    those rows to one task.
     """
-    raw = read_activity(spark, folder).repartition("game_name", "user_id")
-    return activity_rollup(clean_table(raw, policy))
+    return activity_rollup(cleaned_activity(spark, folder, policy))
 
 
 def merged(spark: SparkSession, folder: str, policy: str = "use_zero", attributes: str = "all") -> DataFrame:
