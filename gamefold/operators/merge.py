@@ -16,13 +16,15 @@ title's sales releases:
          in (platform, year, genre, publisher) order, and metrics that are not
          multiplied, so purchases, hours and players are conserved.
 
-Plan notes: the attribute lookup and the metric attachment are one full outer join of the
-stacked sales rows and attribute tuples with the per-title table, so the
-activity rollup is computed and shuffled once.  The per-title side is unique
-on the title, so a title with many sales rows does not multiply work, and
-adaptive execution splits a skewed title partition.  No side is broadcast by
-hint: the title tables grow with the data, and adaptive execution broadcasts
-one only when its measured size is under the broadcast threshold.
+Plan notes: the attribute lookup and the metric attachment are one left join
+of the stacked sales rows and attribute tuples to the per-title table; active
+titles with no tuple come from the same per-title table.  The activity rollup
+is computed once (its exchanges are reused by both branches).  The per-title
+side is unique on the title, so a title with many rows on the other side does
+not multiply work, and adaptive execution splits a skewed title partition of
+the left side.  No side is broadcast by hint: the title tables grow with the
+data, and adaptive execution broadcasts one only when its measured size is
+under the broadcast threshold.
 """
 
 from __future__ import annotations
@@ -70,12 +72,13 @@ def merge_sources(
     ``exclude`` names the tuple columns the activity rows do not take from the
     sales table.  Output columns: the sales columns in order, then ``metrics``.
 
-    Plan: the sales rows and the attribute tuples are stacked and joined once,
-    full outer, to the per-title table.  A sales row takes its title's
-    metrics; a tuple row becomes an activity row when its title is active; an
-    active title that matches nothing becomes one activity row without
-    attributes.  So the activity rollup, the expensive side, is computed once
-    and shuffled once.
+    Plan: the sales rows and the attribute tuples are stacked and left-joined
+    to the per-title table.  A sales row takes its title's metrics; a tuple
+    row becomes an activity row when its title is active.  Active titles with
+    no tuple, flagged in the per-title table, add one activity row each.  Both
+    branches read the same per-title table, so the activity rollup, the
+    expensive side, is computed once; the stacked side of the left join can be
+    split by adaptive execution when one title holds many sales rows.
     """
     if attributes not in ATTRIBUTE_MODES:
         raise ValueError(f"attributes must be one of {ATTRIBUTE_MODES}, got {attributes!r}")
@@ -83,37 +86,53 @@ def merge_sources(
     tuples = distinct_attributes(sales)
     if attributes == "all":
         lookup = tuples.drop(*[c for c in exclude if c != key])
-        per_title = rollup.join(tuple_counts(tuples, key), key, "left")
+        named = tuple_counts(tuples, key)
         factor = F.coalesce(F.col("m"), F.lit(1))
     else:
         lookup = first_attributes(tuples, key).drop(*[c for c in exclude if c != key])
-        per_title = rollup
+        named = lookup.select(key, F.lit(1).alias("m"))
         factor = F.lit(1)
 
-    titles = per_title.select(
+    # One row per active title, flagged when the sales table has tuples for it.
+    titles = rollup.join(named, key, "left").select(
         F.col(key).alias("_title"),
         F.col(tag_column).alias("_tag"),
         F.col(measure).alias("_measure"),
         (F.col(hours) * factor).cast("double").alias(hours),
         (F.col(users) * factor).cast("bigint").alias(users),
+        F.col("m").isNotNull().alias("_has_tuples"),
     )
     stacked = sales.withColumn("_sales", F.lit(True)).unionByName(
         conform_to(lookup, sales.schema).withColumn("_sales", F.lit(False))
     )
-    # Tuple rows of titles without activity are the only rows dropped.
-    joined = stacked.join(titles, stacked[key] == titles["_title"], "full_outer").where(
-        F.coalesce(F.col("_sales"), F.lit(True)) | F.col("_title").isNotNull()
+    # Sales rows keep their place; a tuple row becomes an activity row when its
+    # title is active.
+    joined = stacked.join(titles, stacked[key] == titles["_title"], "left").where(
+        F.col("_sales") | F.col("_title").isNotNull()
     )
-    is_sales = F.coalesce(F.col("_sales"), F.lit(False))
     out = []
     for f in sales.schema.fields:
-        if f.name == key:
-            col = F.coalesce(F.col(key), F.col("_title"))
-        elif f.name == tag_column:
-            col = F.when(is_sales, F.col(f.name)).otherwise(F.col("_tag").cast(f.dataType))
+        if f.name == tag_column:
+            col = F.when(F.col("_sales"), F.col(f.name)).otherwise(F.col("_tag").cast(f.dataType))
         elif f.name == measure:
-            col = F.when(is_sales, F.col(f.name)).otherwise(F.col("_measure").cast(f.dataType))
+            col = F.when(F.col("_sales"), F.col(f.name)).otherwise(F.col("_measure").cast(f.dataType))
         else:
             col = F.col(f.name)
         out.append(col.alias(f.name))
-    return joined.select(*out, hours, users)
+    with_tuples = joined.select(*out, hours, users)
+
+    # Active titles without any tuple give one activity row without attributes.
+    lonely = titles.where(~F.col("_has_tuples")).select(
+        *[
+            (
+                F.col("_title") if f.name == key
+                else F.col("_tag") if f.name == tag_column
+                else F.col("_measure") if f.name == measure
+                else F.lit(None)
+            ).cast(f.dataType).alias(f.name)
+            for f in sales.schema.fields
+        ],
+        hours,
+        users,
+    )
+    return with_tuples.unionByName(lonely)
