@@ -80,3 +80,38 @@ def test_rollup_ignores_partitioning(spark, activity):
     a = sorted(map(tuple, activity_rollup(clean_table(df)).collect()))
     b = sorted(map(tuple, activity_rollup(clean_table(df.repartition(5))).collect()))
     assert a == b
+
+
+def _cell(v):
+    if v is None:
+        return ("null",)
+    if isinstance(v, float) and math.isnan(v):
+        return ("nan",)
+    return ("v", type(v).__name__, v)
+
+
+values = st.one_of(st.none(), st.just(float("nan")), st.sampled_from([0.0, 1.0, 2.5]))
+
+
+@SETTINGS
+@given(
+    rows=st.lists(
+        st.tuples(st.one_of(st.none(), st.sampled_from([0, 1, 2])), st.one_of(st.none(), st.sampled_from(["", "a", "A", " a"])),
+                  st.sampled_from(["play", "purchase", ""]), values, st.one_of(st.none(), st.just(0))),
+        min_size=0, max_size=25,
+    ),
+    policy=st.sampled_from(["use_zero", "drop_row"]),
+)
+def test_cleaning_matches_plain_python(spark, rows, policy):
+    got = clean_table(spark.createDataFrame(rows, ACTIVITY_DDL), policy).collect()
+    distinct = {}
+    for r in rows:
+        distinct.setdefault(tuple(_cell(v) for v in r), r)
+    kept = list(distinct.values())
+    if policy == "use_zero":
+        zeros = (0, "", "", 0.0, 0)
+        want = [tuple(z if v is None else v for v, z in zip(r, zeros)) for r in kept]
+    else:
+        want = [r for r in kept if all(v is not None for v in r)]
+    got_keys = sorted(tuple(_cell(v) for v in r) for r in got)
+    assert got_keys == sorted(tuple(_cell(v) for v in r) for r in want)
