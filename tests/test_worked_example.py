@@ -121,3 +121,23 @@ def test_plans_have_no_cartesian_product_or_python(spark):
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "TakeOrderedAndProject" in top_n_with_other(table, "genre")._jdf.queryExecution().executedPlan().toString()
+
+
+def test_operators_start_no_job(spark, data_root):
+    from gamefold.sources.tables import read_activity, read_sales
+
+    folder = f"{data_root}/sf0.001"
+    activity, sales = read_activity(spark, folder), read_sales(spark, folder)
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("plan-building", "operators only build plans")
+    try:
+        table = merge_sources(clean_table(sales), activity_rollup(clean_table(activity)))
+        for dim in ("genre", "publisher"):
+            top_n_with_other(table, dim)
+        top_n_with_other(table, "publisher", nulls="unknown")
+        sales_vs_metric(table, "total_play_hours", keep_key=True)
+        merge_sources(clean_table(sales, "drop_row"), activity_rollup(clean_table(activity, "drop_row")),
+                      attributes="one")
+        assert list(tracker.getJobIdsForGroup("plan-building")) == []
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
