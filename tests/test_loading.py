@@ -188,3 +188,26 @@ def test_landed_prefix_filter_reaches_the_scan(spark, data_root):
     plan = lines._jdf.queryExecution().executedPlan().toString()
     assert "StringStartsWith(file_name,landing/sales/)" in plan
     assert lines.where(F.col("line_no") == 1).count() > 0
+
+
+def test_spec_rules_on_made_up_specs(spark):
+    from gamefold.sources.specs import InvalidSpec, resolve_spec, validate_specs
+
+    # Made-up specs, one per rule, plus an autodetected spec whose declared fields are ignored.
+    rows = [
+        (1, "a", "x/", False, False, [], ["int"], "use_zero"),
+        (2, "b", "x/", False, False, ["c1", "c2"], ["int"], "use_zero"),
+        (3, "c", "x/", False, False, ["c1"], [None], "use_zero"),
+        (4, "d", "x/", False, False, ["c1"], ["str"], "drop_rows"),
+        (5, "e", "x/", True, True, None, ["weird"], "drop_row"),
+        (6, "e", "x/", True, True, None, None, "drop_row"),
+    ]
+    ddl = ("spec_id int, name string, location string, autodetect boolean, has_header boolean, "
+           "columns array<string>, types array<string>, handle_nulls string")
+    specs = spark.createDataFrame(rows, ddl)
+    got = {r["spec_id"]: r["reason"] for r in validate_specs(specs).collect()}
+    assert got == {1: "missing columns", 2: "length mismatch", 3: "unknown type", 4: "unknown policy",
+                   5: None, 6: "duplicate name"}
+    assert resolve_spec(specs, "e").spec_id == 5
+    with pytest.raises(InvalidSpec):
+        resolve_spec(specs, "a")
