@@ -8,8 +8,8 @@ agree by chance, some segments are made twice as large and indexed with every
 shingle left out once as well, which finds parts that differ in one; how many is
 chosen by the expected cost.
 
-Documents that agree in a segment are compared with one of them, the leader, and not
-all with each other.  Those that may still be alike without the leader's help share
+Documents that agree in a segment are put under one of them, the leader.  A few are
+compared with each other; many only with the leader.  Those that may still be alike without the leader's help share
 some of their differences from it, so they are grouped anew by those, until no
 group is left.  The links found this way connect exactly the documents that all
 pairs would connect.
@@ -37,6 +37,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 CHUNK = 1 << 20  # keys that a task sorts at once
 HEAVY = 64  # times a key may occur in a chunk before its documents are grouped by Spark
 PAIR_COST = 50.0  # of comparing two documents, in keys written
+FEW = 256  # documents that one task compares with each other, if
+FEW_SHINGLES = 2_000_000  # they have no more shingles than this
+SAMPLE = 15  # members of a group that show what its leader has of its own
 GROWTH = 1.5  # of sizes from one band to the next
 
 
@@ -213,22 +216,26 @@ def _candidates(parts: int):
 def _compare(size: int, percent: int):
     """Whether each member is alike its leader, and the differences it may share with others."""
 
-    def differences(leader: int, a: np.ndarray, b: np.ndarray, where: np.ndarray, hit: np.ndarray, linked: bool) -> tuple[np.ndarray, int]:
+    def differences(leader: int, a: np.ndarray, b: np.ndarray, where: np.ndarray, hit: np.ndarray, linked: bool, usual: np.ndarray) -> tuple[np.ndarray, int, int]:
         left = np.ones(len(a), bool)
         left[where[hit]] = False
         apart = np.concatenate([b[~hit], a[left]])
+        own = len(apart)
+        if len(usual):  # any order serves that all members have in common; rare differences first make small groups
+            late = usual[np.minimum(np.searchsorted(usual, apart), len(usual) - 1)] == apart
+            apart, own = np.concatenate([apart[~late], apart[late]]), own - int(late.sum())
         most = len(b) * (100 - percent) // percent
         if linked:
             least = (len(apart) * (100 + percent) + (len(a) - len(b)) * (100 - percent)) // (2 * (100 + percent))
             n = early = len(apart) - least
         else:
             n, early = most + 1, most // 2 + 1
-        return mix(apart[:n] + mix(np.array([leader], np.int64).view(np.uint64))).view(np.int64), min(early, len(apart))
+        return mix(apart[:n] + mix(np.array([leader], np.int64).view(np.uint64))).view(np.int64), min(early, len(apart)), own
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             leaders, members = (batch.column(c).to_numpy() for c in ("leader", "member"))
-            many = batch.column("many").to_pylist()
+            many, usual = batch.column("many").to_pylist(), batch.column("usual")
             known: dict[int, np.ndarray] = {}
             rows = np.flatnonzero(np.append(True, leaders[1:] != leaders[:-1])) if len(leaders) else np.empty(0, int)
             for k, shingles in text_sets(batch.column("leader_text").take(pa.array(rows)), size):
@@ -243,33 +250,129 @@ def _compare(size: int, percent: int):
                 hit = a[where] == b
                 both = int(hit.sum())
                 linked = 100 * both >= percent * (len(a) + len(b) - both)
-                keys, early = differences(int(leaders[k]), a, b, where, hit, linked) if many[k] else ([], 0)
-                out.append((int(leaders[k]), int(members[k]), linked, keys, early))
-            columns = list(zip(*out)) or [[]] * 5
-            kinds = (pa.int64(), pa.int64(), pa.bool_(), pa.list_(pa.int64()), pa.int32())
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], names=["leader", "member", "linked", "groups", "early"])
+                keys, early, own = [], 0, 0
+                if many[k]:
+                    rest = np.frombuffer(usual[k].as_buffer(), np.uint64) if usual[k].is_valid else a[:0]
+                    keys, early, own = differences(int(leaders[k]), a, b, where, hit, linked, rest)
+                out.append((int(leaders[k]), int(members[k]), linked, keys, early, own))
+            columns = list(zip(*out)) or [[]] * 6
+            kinds = (pa.int64(), pa.int64(), pa.bool_(), pa.list_(pa.int64()), pa.int32(), pa.int32())
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], names=["leader", "member", "linked", "groups", "early", "own"])
 
     return run
 
 
+def alike(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Links that connect the same sets as all links among them do."""
+    values, inverse, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owner, sizes = np.repeat(np.arange(len(sets)), [len(x) for x in sets]), np.array([len(x) for x in sets])
+    shared = counts[inverse] > 1
+    column = (np.cumsum(counts > 1) - 1)[inverse[shared]]
+    owner, both = owner[shared], np.zeros((len(sets), len(sets)))
+    for at in range(0, int((counts > 1).sum()), 4096):
+        here = (column >= at) & (column < at + 4096)
+        has = np.zeros((len(sets), 4096), np.float32)
+        has[owner[here], column[here] - at] = 1
+        both += has @ has.T
+    linked = 100 * both >= percent * (sizes[:, None] + sizes - both)
+    links, waiting = [], set(range(len(sets)))
+    while waiting:
+        reached = [waiting.pop()]
+        for one in reached:
+            for other in [x for x in np.flatnonzero(linked[one]).tolist() if x in waiting]:
+                waiting.remove(other)
+                reached.append(other)
+                links.append((one, other))
+    return links
+
+
+def _compare_all(size: int, percent: int):
+    """Links within each leader's documents, whose rows come one after another."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        leader, names, sets = None, [], []
+        for batch in batches:
+            found, leaders, members = [], batch.column("leader").to_pylist(), batch.column("member").to_pylist()
+            for k, shingles in text_sets(batch.column("text"), size):
+                if leaders[k] != leader:
+                    found += [(names[a], names[b]) for a, b in alike(sets, percent)] if len(sets) > 1 else []
+                    leader, names, sets = leaders[k], [], []
+                if fingerprint(shingles) == members[k]:  # else another text under the same id
+                    names.append(members[k])
+                    sets.append(shingles)
+            yield linked(found)
+        if len(sets) > 1:
+            yield linked([(names[a], names[b]) for a, b in alike(sets, percent)])
+
+    def linked(found: list[tuple[int, int]]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], names=["leader", "member"])
+
+    return run
+
+
+def _usual(size: int):
+    """What sets each leader apart from most of some members, one row per leader.
+
+    Reads the rows of a leader one after another.
+    """
+
+    def summary(leader: int, own: np.ndarray, others: list[np.ndarray]) -> tuple[int, bytes]:
+        values, counts = np.unique(np.concatenate([own, *others]), return_counts=True)
+        has = np.isin(values, own, assume_unique=True)
+        return leader, values[(counts - has > len(others) / 2) != has].tobytes()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        leader, own, others = None, np.empty(0, np.uint64), []
+        for batch in batches:
+            out, leaders, members = [], batch.column("leader").to_pylist(), batch.column("member").to_pylist()
+            for k, shingles in text_sets(batch.column("text"), size):
+                if leaders[k] != leader:
+                    if others:
+                        out.append(summary(leader, own, others))
+                    leader, own, others = leaders[k], own[:0], []
+                if members[k] == leader:
+                    own = shingles
+                else:
+                    others.append(shingles)
+            yield pa.RecordBatch.from_arrays([pa.array([x[0] for x in out], pa.int64()), pa.array([x[1] for x in out], pa.binary())], names=["led", "usual"])
+        if others:
+            yield pa.RecordBatch.from_arrays([pa.array([leader], pa.int64()), pa.array([summary(leader, own, others)[1]], pa.binary())], names=["led", "usual"])
+
+    return run
+
+
+def _usual_differences(pairs: DataFrame, source: DataFrame, size: int) -> DataFrame:
+    """``usual`` differences of each leader of larger groups, from up to ``SAMPLE`` members each.
+
+    They only decide in which order differences are looked at, never which pairs are found.
+    """
+    large = pairs.where("many")
+    some = large.groupBy("leader", F.pmod(F.xxhash64("member"), F.lit(SAMPLE))).agg(F.min("member").alias("member")).select("leader", "member")
+    some = some.union(large.select("leader", F.col("leader").alias("member")).distinct())
+    texts = some.join(source, F.col("member") == F.col("mark")).select("leader", "member", "text")
+    return texts.repartition("leader").sortWithinPartitions("leader").mapInArrow(_usual(size), "led bigint, usual binary")
+
+
 def _led(groups: DataFrame) -> DataFrame:
     """Pairs of each group's leader and its other members.
 
     A group needs a document that isn't linked with the last leader (``open``), and one
-    that has the group's difference among its first ones (``early``).
+    that has the group's difference among its first ones (``early``).  Its new leader is the
+    one with the fewest differences of its ``own``, which is likely to be alike to most.
     """
     leaders = groups.groupBy("group").agg(
-        F.min("member").alias("leader"), F.max("member").alias("last"), F.max("open").alias("any_open"), F.max("early").alias("any_early"), F.count(F.lit(1)).alias("n")
+        F.min(F.struct("own", "member"))["member"].alias("leader"), F.max("open").alias("any_open"), F.max("early").alias("any_early"), F.count(F.lit(1)).alias("n")
     )
-    leaders = leaders.where("leader < last and any_open and any_early").select(F.col("group").alias("of"), "leader", (F.col("n") > 2).alias("many"))
-    return groups.join(leaders, F.col("group") == F.col("of")).where("member > leader").select("leader", "member", "many")
+    leaders = leaders.where("n > 1 and any_open and any_early").select(F.col("group").alias("of"), "leader", (F.col("n") > 2).alias("many"))
+    return groups.join(leaders, F.col("group") == F.col("of")).where("member <> leader").select("leader", "member", "many")
 
 
 def _sources(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
     """One text for each set that ``pairs`` names."""
     named = pairs.select(F.col("leader").alias("named")).union(pairs.select("member")).distinct()
-    chosen = sets.groupBy("mark").agg(F.min("doc_id").alias("of")).join(named, F.col("mark") == F.col("named")).select("mark", "of")
-    return docs.select("doc_id", "text").join(chosen, F.col("doc_id") == F.col("of")).select("mark", "text")
+    chosen = sets.groupBy("mark").agg(F.min("doc_id").alias("of"), F.first("n_shingles").alias("n_shingles"))
+    chosen = chosen.join(named, F.col("mark") == F.col("named")).drop("named")
+    return docs.select("doc_id", "text").join(chosen, F.col("doc_id") == F.col("of")).select("mark", "n_shingles", "text")
 
 
 def link_near_copies(spark: SparkSession, docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -296,22 +399,32 @@ def link_near_copies(spark: SparkSession, docs: DataFrame, size: int = 5, percen
 
     packed = texts.mapInArrow(_index(size, percent, plan, parts), "part int, keys binary, marks binary, hot binary")
     found = scratch.keep(packed.groupBy("part").applyInArrow(_candidates(parts), "group bigint, leader bigint, member bigint, many boolean"))
-    hot = found.where("group is not null").select("group", "member").distinct().withColumns({"open": F.lit(True), "early": F.lit(True)})
+    hot = found.where("group is not null").select("group", "member").distinct().withColumns({"open": F.lit(True), "early": F.lit(True), "own": F.lit(0)})
     pairs = found.where("group is null").select("leader", "member", "many").union(_led(hot))
     pairs = scratch.keep(pairs.groupBy("leader", "member").agg(F.max("many").alias("many")))
     source = scratch.keep(_sources(docs, sets, pairs))
     links = []
     while pairs.limit(1).count():
-        members = pairs.join(source.select(F.col("mark").alias("m"), F.col("text").alias("member_text")), F.col("member") == F.col("m"))
+        weights = pairs.join(source.select(F.col("mark").alias("m"), "n_shingles"), F.col("member") == F.col("m"))
+        weights = weights.groupBy("leader").agg(F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("weight"))
+        few = scratch.keep(weights.select(F.col("leader").alias("by"), ((F.col("n") < FEW) & (F.col("weight") <= FEW_SHINGLES)).alias("few")))
+        placed = pairs.join(few, F.col("leader") == F.col("by"))
+        small = placed.where("few").select("leader", "member").union(few.where("few").select("by", F.col("by").alias("member")))
+        texts = small.join(source, F.col("member") == F.col("mark")).select("leader", "member", "text")
+        links.append(scratch.keep(texts.repartition("leader").sortWithinPartitions("leader").mapInArrow(_compare_all(size, percent), "leader bigint, member bigint")))
+
+        large = placed.where("not few").select("leader", "member", "many")
+        members = large.join(source.select(F.col("mark").alias("m"), F.col("text").alias("member_text")), F.col("member") == F.col("m"))
         both = members.join(source.select(F.col("mark").alias("l"), F.col("text").alias("leader_text")), F.col("leader") == F.col("l"))
+        both = both.join(_usual_differences(large, source, size), F.col("leader") == F.col("led"), "left")
         compared = scratch.keep(
-            both.select("leader", "member", "many", "leader_text", "member_text").mapInArrow(
-                _compare(size, percent), "leader bigint, member bigint, linked boolean, groups array<bigint>, early int"
+            both.select("leader", "member", "many", "usual", "leader_text", "member_text").mapInArrow(
+                _compare(size, percent), "leader bigint, member bigint, linked boolean, groups array<bigint>, early int, own int"
             )
         )
         links.append(compared.where("linked").select("leader", "member"))
-        groups = compared.select(F.posexplode("groups").alias("at", "group"), "member", (~F.col("linked")).alias("open"), (F.col("early")).alias("n_early"))
-        following = _led(groups.select("group", "member", "open", (F.col("at") < F.col("n_early")).alias("early")))
+        groups = compared.select(F.posexplode("groups").alias("at", "group"), "member", (~F.col("linked")).alias("open"), F.col("early").alias("n_early"), "own")
+        following = _led(groups.select("group", "member", "open", (F.col("at") < F.col("n_early")).alias("early"), "own"))
         pairs = scratch.keep(following.groupBy("leader", "member").agg(F.max("many").alias("many")))
     if links:
         joined = links[0]
