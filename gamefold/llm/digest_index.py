@@ -106,10 +106,10 @@ def exact_groups(spark: SparkSession, docs: DataFrame) -> DataFrame:
 def drop_exact_copies(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """The documents without copies: of equal texts the largest ``doc_id`` stays, once.
 
-    An id that stands on several rows stays as one row.
+    An id that stands on several rows stays as one row; rows without an id are left out.
     """
     kept = exact_groups(spark, docs).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi").dropDuplicates(["doc_id"])
+    return docs.join(kept, docs["doc_id"] == kept["kept_id"], "left_semi").dropDuplicates(["doc_id"])
 
 
 def document_exact_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,8 +2,7 @@
 
 Two sets that reach the Jaccard threshold differ in few shingles.  If all possible
 shingles are dealt into more segments than that, the sets agree in at least one
-segment.  So documents of similar size are indexed by what they have in each
-segment.  Where a band of sizes holds so many documents that such parts would often
+segment.  So documents of similar size are indexed by what they have in each segment.  Where a band of sizes holds so many documents that such parts would often
 agree by chance, some segments are made twice as large and indexed with every
 shingle left out once as well, which finds parts that differ in one; how many is
 chosen by the expected cost.
@@ -37,6 +36,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 CHUNK = 1 << 20  # keys that a task sorts at once
 HEAVY = 64  # times a key may occur in a chunk before its documents are grouped by Spark
 PAIR_COST = 50.0  # of comparing two documents, in keys written
+COMMON = 1e-4  # odds that shingles of two unrelated texts are the same
 FEW = 256  # documents that one task compares with each other, if
 FEW_SHINGLES = 2_000_000  # they have no more shingles than this
 SAMPLE = 15  # members of a group that show what its leader has of its own
@@ -70,23 +70,31 @@ def bands(largest: int, percent: int) -> list[tuple[int, int, int]]:
     return found
 
 
-def allocation(documents: int, size: float, differences: int) -> tuple[int, int]:
-    """How many segments a band has, and how many of them are indexed with one shingle left out.
+def allocation(documents: int, size: float, differences: int) -> tuple[int, int, int]:
+    """How a band's shingles are dealt: segments, how many of them count twice, and spare ones.
 
-    The cost is that of the keys and of comparing documents that agree by chance:
-    those that have nothing, or at most one shingle, in the same segment.
+    Segments that count twice are indexed with each shingle left out once as well.  The
+    cost is that of the keys and of comparing documents that agree by chance, in a
+    segment where both have one common shingle only.  Spare segments make up for the
+    empty ones, in which most documents agree: who has no more empty segments than
+    there are spare ones needn't index them.
     """
+    if not differences:
+        return 1, 0, 0
     best = (math.inf, 0)
     for double in range((differences + 1) // 2 + 1):
-        segments = differences + 1 - double
-        mean = size / segments
-        keys = segments + double * mean
-        chance = (segments - double) * math.exp(-2 * mean) + double * (math.exp(-mean) * (1 + mean)) ** 2
-        best = min(best, (documents * keys + PAIR_COST * documents**2 / 2 * chance, double))
-    return differences + 1 - best[1], best[1]
-
-
-def segment_keys(shingles: np.ndarray, band: int, segments: int, double: int) -> np.ndarray:
+        single = differences + 1 - 2 * double
+        mean = size / (single + double)
+        one, two = mean * math.exp(-mean), mean**2 / 2 * math.exp(-mean)
+        chance = COMMON * (single * one**2 + double * (one**2 + two**2))
+        best = min(best, (documents * (single + double * (2 + mean)) + PAIR_COST * documents**2 / 2 * chance, double))
+    segments = differences + 1 - best[1]
+    empty = segments * math.exp(-size / segments)
+    spare = math.ceil(empty + 3 * math.sqrt(empty))
+    return segments + spare, best[1], spare
+
+
+def segment_keys(shingles: np.ndarray, band: int, segments: int, double: int, spare: int) -> np.ndarray:
     """Index keys of one set in one band."""
     place = ((shingles >> np.uint64(32)) * np.uint64(segments)) >> np.uint64(32)  # rises with the sorted shingles
     cuts = np.searchsorted(place, np.arange(segments + 1, dtype=np.uint64))
@@ -95,10 +103,10 @@ def segment_keys(shingles: np.ndarray, band: int, segments: int, double: int) ->
     np.cumsum(values, out=sums[1:])
     names = mix(np.arange(segments, dtype=np.uint64) + np.uint64(band << 32))
     parts = sums[cuts[1:]] - sums[cuts[:-1]] + names
-    if double:
-        inner = place[: cuts[double]].astype(np.int64)
-        parts = np.concatenate([parts, parts[inner] - values[: cuts[double]]])
-    return mix(parts)
+    without = parts[place[: cuts[double]].astype(np.int64)] - values[: cuts[double]]
+    empty = cuts[1:] == cuts[:-1]
+    empty[:double] = False
+    return mix(np.concatenate([parts[~empty] if empty.sum() <= spare else parts, without]))
 
 
 def _describe(size: int):
@@ -113,13 +121,25 @@ def _describe(size: int):
 
 
 def _packed(part: int, keys: np.ndarray, marks: np.ndarray, hot: np.ndarray) -> tuple:
-    return part, keys.tobytes(), marks.tobytes(), hot.tobytes()
+    names, owners = np.unique(marks, return_inverse=True)
+    return part, keys.tobytes(), names.tobytes(), owners.astype(np.uint16 if len(names) <= 1 << 16 else np.uint32).tobytes(), hot.tobytes()
+
+
+def _unpacked(table: pa.Table, kind: type) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys, marks and hot keys of the packed rows."""
+    keys, marks, hot = [], [], []
+    for row in table.select(["keys", "marks", "owners", "hot"]).to_pylist():
+        keys.append(np.frombuffer(row["keys"], kind))
+        width = len(row["owners"]) // max(len(keys[-1]), 1)
+        marks.append(np.frombuffer(row["marks"], np.int64)[np.frombuffer(row["owners"], np.uint32 if width == 4 else np.uint16)])
+        hot.append(np.frombuffer(row["hot"], np.uint32))
+    return np.concatenate(keys), np.concatenate(marks), np.concatenate(hot)
 
 
-def _index(size: int, percent: int, plan: list[tuple[int, int, int, int]], parts: int):
+def _index(size: int, percent: int, plan: list[tuple[int, int, int, int, int]], parts: int):
     """Keys of all documents, packed into rows by the part of the index they belong to.
 
-    ``plan``: per band its smallest size, end, segments and doubled segments.  A key that
+    ``plan``: per band its smallest size, end and allocation.  A key that
     is frequent within a chunk goes to parts of its own, above ``parts``, and is only
     announced where it belongs.
     """
@@ -147,7 +167,7 @@ def _index(size: int, percent: int, plan: list[tuple[int, int, int, int]], parts
 
     def batch_of(rows: Iterator[tuple]) -> pa.RecordBatch:
         part, *binary = zip(*rows)
-        return pa.RecordBatch.from_arrays([pa.array(part, pa.int32()), *(pa.array(c, pa.binary()) for c in binary)], names=["part", "keys", "marks", "hot"])
+        return pa.RecordBatch.from_arrays([pa.array(part, pa.int32()), *(pa.array(c, pa.binary()) for c in binary)], names=["part", "keys", "marks", "owners", "hot"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, marks, seen, total = [], [], set(), 0
@@ -159,9 +179,8 @@ def _index(size: int, percent: int, plan: list[tuple[int, int, int, int]], parts
                 seen.add(mark)
                 band = int(np.searchsorted(lows, n, side="right")) - 1
                 for b in (band, band - 1) if band and n * percent <= 100 * (lows[band] - 1) else (band,):
-                    _, _, segments, double = plan[b]
-                    if segments > 1 or double:
-                        keys.append(segment_keys(shingles, b, segments, double))
+                    if plan[b][2] > 1:
+                        keys.append(segment_keys(shingles, b, *plan[b][2:]))
                         marks.append(mark)
                         total += len(keys[-1])
                 if total >= CHUNK:
@@ -178,18 +197,16 @@ def _candidates(parts: int):
 
     def run(table: pa.Table) -> pa.Table:
         part = table.column("part")[0].as_py()
-        read = lambda name, kind: np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in table.column(name)])
-        marks = read("marks", np.int64)
+        keys, marks, announced = _unpacked(table, np.int64 if part >= parts else np.uint32)
         none = np.empty(0, np.int64)
         if part >= parts:
-            groups, leaders, members, many = read("keys", np.int64), none, marks, none
+            groups, leaders, members, many = keys, none, marks, none
         else:
-            keys = read("keys", np.uint32)
             order = np.lexsort((marks, keys))
             keys, marks = keys[order], marks[order]
             fresh = np.append(True, (keys[1:] != keys[:-1]) | (marks[1:] != marks[:-1]))[: len(keys)]
             keys, marks = keys[fresh], marks[fresh]
-            hot = np.isin(keys, read("hot", np.uint32))
+            hot = np.isin(keys, announced)
             groups, hot_marks = (part << 32) | keys[hot].astype(np.int64), marks[hot]
             keys, marks = keys[~hot], marks[~hot]
             first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
@@ -397,7 +414,7 @@ def link_near_copies(spark: SparkSession, docs: DataFrame, size: int = 5, percen
     keys = sum(total for _, _, total in held.values()) * 2 * (100 - percent) / percent
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(keys / CHUNK))
 
-    packed = texts.mapInArrow(_index(size, percent, plan, parts), "part int, keys binary, marks binary, hot binary")
+    packed = texts.mapInArrow(_index(size, percent, plan, parts), "part int, keys binary, marks binary, owners binary, hot binary")
     found = scratch.keep(packed.groupBy("part").applyInArrow(_candidates(parts), "group bigint, leader bigint, member bigint, many boolean"))
     hot = found.where("group is not null").select("group", "member").distinct().withColumns({"open": F.lit(True), "early": F.lit(True), "own": F.lit(0)})
     pairs = found.where("group is null").select("leader", "member", "many").union(_led(hot))
@@ -441,11 +458,10 @@ def link_near_copies(spark: SparkSession, docs: DataFrame, size: int = 5, percen
 def drop_near_copies(spark: SparkSession, docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """The documents with one of each linked group: that with the smallest id.
 
-    Texts without words all stay.
+    Texts without words all stay; rows without an id are left out.
     """
-    kept = link_near_copies(spark, docs, size, percent).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    kept = kept.select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
+    kept = link_near_copies(spark, docs, size, percent).where("doc_id = component_id").select(F.col("doc_id").alias("kept_id"))
+    return docs.join(kept, docs["doc_id"] == kept["kept_id"], "left_semi")
 
 
 def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:
