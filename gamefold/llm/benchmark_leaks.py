@@ -23,6 +23,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gamefold.llm.vectors import summed, vector_batch
 from gamefold.llm.words import mix, text_words
 from gamefold.sources.tables import read_table
 
@@ -93,16 +94,7 @@ def _statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             signs = np.where(lot >> np.uint64(63), np.float32(1), np.float32(-1))[:, None]
             np.add.at(sketch.reshape(-1), (rows * (SLOTS + 1) + passages).ravel(), np.broadcast_to(signs, passages.shape).ravel())
     seen[SLOTS] = n
-    total = np.concatenate([sketch.ravel(), seen.astype(np.float32)])
-    yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names=["part"])
-
-
-def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(1)
-    for batch in batches:
-        for part in batch.column("part"):
-            total = total + np.frombuffer(part.as_buffer(), np.float32)
-    yield pa.RecordBatch.from_arrays([pa.array([total.astype(np.float32).tobytes()] if len(total) > 1 else [], pa.binary())], names=["part"])
+    yield vector_batch(np.concatenate([sketch.ravel(), seen]))
 
 
 def latent_space(docs: DataFrame) -> np.ndarray:
@@ -112,11 +104,10 @@ def latent_space(docs: DataFrame) -> np.ndarray:
     passages, whose leading right singular vectors are close to those of ``A``.  Each is
     divided by its singular value, so that what all texts share doesn't outweigh the rest.
     """
-    parts = docs.select("text").mapInArrow(_statistics, "part binary")
-    total = parts.repartition(16).mapInArrow(_added, "part binary").coalesce(1).mapInArrow(_added, "part binary").first()
+    total = summed(docs.select("text").mapInArrow(_statistics, "part binary"))
     if total is None:
         return np.zeros((SLOTS + 1, RANK), np.float32)
-    sums = np.frombuffer(total[0], np.float32).reshape(SKETCH + 1, SLOTS + 1)
+    sums = total.reshape(SKETCH + 1, SLOTS + 1)
     idf = np.log((sums[-1, -1] + 1) / (sums[-1, :-1] + 1)) + 0.1
     _, values, vectors = np.linalg.svd(sums[:-1, :-1] * idf, full_matrices=False)
     space = idf[:, None] * (vectors[:RANK] / np.maximum(values[:RANK, None], 1e-6 * values[0] + 1e-9) * values[0]).T

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from gamefold.llm.components import components
 from gamefold.llm.scratch import Scratch
+from gamefold.llm.vectors import summed
 from gamefold.llm.words import mix, sequences, text_words
 from gamefold.sources.tables import read_table
 
@@ -36,10 +37,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 CHUNK = 1 << 20  # keys that a task sorts at once
 HEAVY = 64  # times a key may occur in a chunk before its documents are grouped by Spark
 PAIR_COST = 50.0  # of comparing two documents, in keys written
+RARE = 0.8  # usual share of shingles that are not frequent
 COMMON = 1e-4  # odds that shingles of two unrelated texts are the same
 FEW = 256  # documents that one task compares with each other, if
 FEW_SHINGLES = 2_000_000  # they have no more shingles than this
 SAMPLE = 15  # members of a group that show what its leader has of its own
+SLOTS = 1 << 18  # counters that find frequent shingles
 GROWTH = 1.5  # of sizes from one band to the next
 
 
@@ -75,9 +78,9 @@ def allocation(documents: int, size: float, differences: int) -> tuple[int, int,
 
     Segments that count twice are indexed with each shingle left out once as well.  The
     cost is that of the keys and of comparing documents that agree by chance, in a
-    segment where both have one common shingle only.  Spare segments make up for the
-    empty ones, in which most documents agree: who has no more empty segments than
-    there are spare ones needn't index them.
+    segment where both have the same shingle only.  Spare segments make up for those
+    that are empty or hold frequent shingles only, in which many documents agree: who
+    has no more of them than there are spare ones needn't index them.
     """
     if not differences:
         return 1, 0, 0
@@ -89,12 +92,12 @@ def allocation(documents: int, size: float, differences: int) -> tuple[int, int,
         chance = COMMON * (single * one**2 + double * (one**2 + two**2))
         best = min(best, (documents * (single + double * (2 + mean)) + PAIR_COST * documents**2 / 2 * chance, double))
     segments = differences + 1 - best[1]
-    empty = segments * math.exp(-size / segments)
+    empty = segments * math.exp(-RARE * size / segments)
     spare = math.ceil(empty + 3 * math.sqrt(empty))
     return segments + spare, best[1], spare
 
 
-def segment_keys(shingles: np.ndarray, band: int, segments: int, double: int, spare: int) -> np.ndarray:
+def segment_keys(shingles: np.ndarray, band: int, segments: int, double: int, spare: int, frequent: np.ndarray) -> np.ndarray:
     """Index keys of one set in one band."""
     place = ((shingles >> np.uint64(32)) * np.uint64(segments)) >> np.uint64(32)  # rises with the sorted shingles
     cuts = np.searchsorted(place, np.arange(segments + 1, dtype=np.uint64))
@@ -104,22 +107,43 @@ def segment_keys(shingles: np.ndarray, band: int, segments: int, double: int, sp
     names = mix(np.arange(segments, dtype=np.uint64) + np.uint64(band << 32))
     parts = sums[cuts[1:]] - sums[cuts[:-1]] + names
     without = parts[place[: cuts[double]].astype(np.int64)] - values[: cuts[double]]
-    empty = cuts[1:] == cuts[:-1]
+    rare = np.append(0, np.cumsum(~frequent[_slots(shingles)]))
+    empty = rare[cuts[1:]] == rare[cuts[:-1]]
     empty[:double] = False
     return mix(np.concatenate([parts[~empty] if empty.sum() <= spare else parts, without]))
 
 
+def _slots(shingles: np.ndarray) -> np.ndarray:
+    return (shingles & np.uint64(SLOTS - 1)).astype(np.int64)
+
+
 def _describe(size: int):
+    """Size and fingerprint of each set, and in a last row of their own the task's counts by slot."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals, kind, names = np.zeros(SLOTS, np.float32), pa.int64(), ["doc_id", "n_shingles", "mark", "part"]
         for batch in batches:
-            counts, marks = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows, np.int64)
+            counts, marks, kind = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows, np.int64), batch.column("doc_id").type
             for row, shingles in text_sets(batch.column("text"), size):
                 counts[row], marks[row] = len(shingles), fingerprint(shingles)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(counts), pa.array(marks, mask=counts == 0)], names=["doc_id", "n_shingles", "mark"])
+                np.add.at(totals, _slots(shingles), np.float32(1))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(counts), pa.array(marks, mask=counts == 0), pa.nulls(batch.num_rows, pa.binary())], names=names
+            )
+        last = [pa.nulls(1, kind), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.array([totals.tobytes()], pa.binary())]
+        yield pa.RecordBatch.from_arrays(last, names=names)
 
     return run
 
 
+def frequent_slots(described: DataFrame) -> np.ndarray:
+    """Which slots hold far more shingles than chance gives them, so some frequent one."""
+    totals = summed(described.where("part is not null").select("part"))
+    if totals is None:
+        return np.zeros(SLOTS, bool)
+    return totals > totals.mean() + 5 * math.sqrt(totals.mean()) + 10
+
+
 def _packed(part: int, keys: np.ndarray, marks: np.ndarray, hot: np.ndarray) -> tuple:
     names, owners = np.unique(marks, return_inverse=True)
     return part, keys.tobytes(), names.tobytes(), owners.astype(np.uint16 if len(names) <= 1 << 16 else np.uint32).tobytes(), hot.tobytes()
@@ -136,7 +160,7 @@ def _unpacked(table: pa.Table, kind: type) -> tuple[np.ndarray, np.ndarray, np.n
     return np.concatenate(keys), np.concatenate(marks), np.concatenate(hot)
 
 
-def _index(size: int, percent: int, plan: list[tuple[int, int, int, int, int]], parts: int):
+def _index(size: int, percent: int, plan: list[tuple[int, int, int, int, int]], parts: int, frequent: np.ndarray):
     """Keys of all documents, packed into rows by the part of the index they belong to.
 
     ``plan``: per band its smallest size, end and allocation.  A key that
@@ -180,7 +204,7 @@ def _index(size: int, percent: int, plan: list[tuple[int, int, int, int, int]],
                 band = int(np.searchsorted(lows, n, side="right")) - 1
                 for b in (band, band - 1) if band and n * percent <= 100 * (lows[band] - 1) else (band,):
                     if plan[b][2] > 1:
-                        keys.append(segment_keys(shingles, b, *plan[b][2:]))
+                        keys.append(segment_keys(shingles, b, *plan[b][2:], frequent))
                         marks.append(mark)
                         total += len(keys[-1])
                 if total >= CHUNK:
@@ -404,7 +428,8 @@ def link_near_copies(spark: SparkSession, docs: DataFrame, size: int = 5, percen
     scratch = Scratch(spark, "near-copies")
     kind = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("doc_id", "text")
-    sets = scratch.keep(texts.mapInArrow(_describe(size), f"doc_id {kind}, n_shingles bigint, mark bigint"))
+    described = scratch.keep(texts.mapInArrow(_describe(size), f"doc_id {kind}, n_shingles bigint, mark bigint, part binary"))
+    sets = described.where("part is null").drop("part")
     largest = sets.agg(F.max("n_shingles")).first()[0] or 0
     limits = bands(largest, percent)
     # Documents and their shingles by band: a few dozen rows.
@@ -414,7 +439,7 @@ def link_near_copies(spark: SparkSession, docs: DataFrame, size: int = 5, percen
     keys = sum(total for _, _, total in held.values()) * 2 * (100 - percent) / percent
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(keys / CHUNK))
 
-    packed = texts.mapInArrow(_index(size, percent, plan, parts), "part int, keys binary, marks binary, owners binary, hot binary")
+    packed = texts.mapInArrow(_index(size, percent, plan, parts, frequent_slots(described)), "part int, keys binary, marks binary, owners binary, hot binary")
     found = scratch.keep(packed.groupBy("part").applyInArrow(_candidates(parts), "group bigint, leader bigint, member bigint, many boolean"))
     hot = found.where("group is not null").select("group", "member").distinct().withColumns({"open": F.lit(True), "early": F.lit(True), "own": F.lit(0)})
     pairs = found.where("group is null").select("leader", "member", "many").union(_led(hot))
