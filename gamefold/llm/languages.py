@@ -29,6 +29,7 @@ SMOOTHING = 0.5
 SWITCH_PENALTY = 12.0
 SCRIPT_SHARE = 0.01
 MAX_LANGUAGES = 200
+AT_ONCE = 6_000_000  # bytes of text whose words are labelled side by side
 UNKNOWN = "und"
 
 # First bytes of UTF-8 letters and the scripts that they stand for.
@@ -201,7 +202,19 @@ def best_labels(scores: np.ndarray, firsts: np.ndarray, penalty: float) -> np.nd
 
 
 def _labelled(column: pa.Array, model: LanguageModel, penalty: float) -> tuple[pa.Array, pa.Array, pa.Array]:
-    """Language, score and spans of each text."""
+    """Language, score and spans of each text.
+
+    Texts of similar length are labelled together, a few megabytes at a time.
+    """
+    sizes = np.diff(text_bytes(column)[1])
+    order = np.argsort(-sizes, kind="stable")
+    group = np.cumsum(sizes[order]) // AT_ONCE
+    parts = [_label_group(column.take(pa.array(rows)), model, penalty) for rows in np.split(order, np.flatnonzero(np.diff(group)) + 1)]
+    back = pa.array(np.argsort(order))
+    return tuple(pa.concat_arrays(part).take(back) for part in zip(*parts))
+
+
+def _label_group(column: pa.Array, model: LanguageModel, penalty: float) -> tuple[pa.Array, pa.Array, pa.Array]:
     data, ends = text_bytes(column)
     scores, letters, begins, stops, firsts = _word_scores(data, ends, model)
     labels = best_labels(scores, firsts, penalty)
