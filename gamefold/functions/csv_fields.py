@@ -15,8 +15,9 @@ from pyspark.sql import types as T
 
 # One field: a quoted field that ends at a comma or the line's end, or any run
 # of characters up to the next comma.  Each field starts at the line's start or
-# right after a comma.
-_FIELD = r'(?:^|(?<=,))("(?:[^"]|"")*"(?=,|\z)|[^,]*)'
+# right after a comma.  The quantifiers keep what they took, so a long field
+# costs the regex engine no stack.
+_FIELD = r'(?:^|(?<=,))("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*)'
 
 # Patterns end with \z (the very end of the text): Java's $ would also match
 # before a final line terminator.

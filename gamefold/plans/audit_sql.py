@@ -106,3 +106,20 @@ SELECT CAST(timezone('UTC', event_time) AS DATE) AS day, game_name,
        sum(CASE WHEN operation = 'play' AND value IS NOT NULL THEN value ELSE 0.0 END) AS play_hours,
        count(DISTINCT user_id) AS players
 FROM events GROUP BY 1, 2"""
+
+PLAYER_RETENTION_BY_MONTH_SQL = """
+WITH active AS (
+  SELECT DISTINCT user_id, date_trunc('month', event_time) AS month
+  FROM play_log WHERE user_id IS NOT NULL AND event_time IS NOT NULL
+), cohorts AS (
+  SELECT user_id, min(month) AS cohort_month FROM active GROUP BY user_id
+), sizes AS (
+  SELECT cohort_month, count(*) AS cohort_size FROM cohorts GROUP BY cohort_month
+)
+SELECT CAST(c.cohort_month AS DATE) AS cohort_month,
+       CAST(datediff('month', c.cohort_month, a.month) AS INT) AS months_since,
+       any_value(s.cohort_size) AS cohort_size, count(*) AS active_users,
+       count(*) / any_value(s.cohort_size) AS retention
+FROM active a JOIN cohorts c USING (user_id) JOIN sizes s USING (cohort_month)
+GROUP BY ALL
+"""

@@ -242,3 +242,20 @@ def title_daily_engagement(spark: SparkSession, folder: str) -> DataFrame:
         F.sum(F.when(play, F.col("value")).otherwise(F.lit(0.0))).alias("play_hours"),
         F.count_distinct("user_id").alias("players"),
     )
+
+
+def player_retention_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month in which users were first active, how many are active again in each later one.
+
+    Any activity row with a user and an event time counts, by UTC calendar month.
+    """
+    log = read_table(spark, folder, "play_log").where("user_id is not null and event_time is not null")
+    month = F.trunc(F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col("event_time").cast("timestamp_ntz")), "month")
+    active = log.select("user_id", month.alias("month")).distinct()
+    first = active.groupBy("user_id").agg(F.min("month").alias("cohort_month"))
+    since = F.months_between("month", "cohort_month").cast("int").alias("months_since")
+    counts = active.join(first, "user_id").groupBy("cohort_month", since).agg(F.count(F.lit(1)).alias("active_users"))
+    sizes = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    return counts.join(sizes, "cohort_month").select(
+        "cohort_month", "months_since", "cohort_size", "active_users", (F.col("active_users") / F.col("cohort_size")).alias("retention")
+    )

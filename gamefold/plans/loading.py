@@ -8,7 +8,6 @@ shared folder, in a sub-folder keyed by the input folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
 
 from gamefold.operators.cleaning import clean_table
 from gamefold.operators.merge import merge_sources
@@ -21,7 +20,7 @@ from gamefold.sources.catalog import infer_dataset_schema, register_csv_table, s
 from gamefold.sources.landed import LINE_KEY, check_lines, data_lines, lines_under, parse_lines
 from gamefold.sources.sinks import land_csv, read_landed_csv, sink_csv
 from gamefold.sources.specs import resolve_spec, validate_specs
-from gamefold.sources.tables import read_table
+from gamefold.sources.tables import VersionedTable, read_table
 
 ACTIVITY_PREFIX = "landing/activity/"
 SALES_PREFIX = "landing/sales/"
@@ -103,21 +102,16 @@ def catalog_landed_datasets(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_sales_export(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the newer landed sales export into the stored sales table.
 
-    The stored table starts as ``release_sales`` and is updated in place: the
-    upsert is checkpointed (cutting its lineage to the old copy) and then
-    replaces the stored folder.  Running again with the same export changes
-    nothing.
+    The stored table starts as ``release_sales``.  Each run writes a new version
+    beside the last complete one, which stays valid until the new one is whole, so
+    a run that stops midway loses nothing.  Running again with the same export
+    changes nothing.
     """
-    path = job_dir(spark, "tables", "sales", source=folder)
-    try:
-        base = spark.read.parquet(path)
-    except AnalysisException:
-        base = read_table(spark, folder, "release_sales")
+    stored = VersionedTable(spark, job_dir(spark, "tables", "sales", source=folder))
+    base = stored.read() or read_table(spark, folder, "release_sales")
     export = load_sales_lines(spark, folder)
     updated = upsert_by_key(base.select(*SALES_SCHEMA.fieldNames()), export, "release_id", LINE_KEY)
-    updated = updated.checkpoint()
-    updated.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return stored.write(updated)
 
 
 def round_trip_sales_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,7 +127,7 @@ def run_merge_and_reports(spark: SparkSession, folder: str) -> DataFrame:
 
     Activity and sales are parsed from their landed files as the valid specs
     declare; both are cleaned with the activity spec's policy; the merged table
-    is materialized once, saved as one CSV file and used for the five reports.
+    is materialized once, saved as CSV and used for the five reports.
     Reruns replace every output.
     """
     specs = read_table(spark, folder, "table_specs")
@@ -148,6 +142,6 @@ def run_merge_and_reports(spark: SparkSession, folder: str) -> DataFrame:
     table = merge_sources(clean_table(sales, policy), activity_rollup(clean_table(activity, policy)))
     table = table.checkpoint()
     out = job_dir(spark, "pipeline", source=folder)
-    sink_csv(table, f"{out}/merged", single_file=True)
+    sink_csv(table, f"{out}/merged")
     report_suite_of(table, f"{out}/reports", materialized=True)
     return table

@@ -85,11 +85,11 @@ def title_rollup(spark: SparkSession, folder: str) -> DataFrame:
 def merge_sources_all(spark: SparkSession, folder: str) -> DataFrame:
     """The merged table (use-zero inputs, every attribute tuple), saved as CSV.
 
-    The CSV copy goes to ``<shared>/gamefold/merged``, replacing the previous
-    one; the returned rows are the merged table itself.
+    The CSV copy, written in parallel, goes to the input's folder under
+    ``<shared>/gamefold/merged``, replacing the previous one; the returned rows are the merged table itself.
     """
     table = merged(spark, folder).checkpoint()
-    sink_csv(table, job_dir(spark, "merged"), single_file=True)
+    sink_csv(table, job_dir(spark, "merged", source=folder))
     return table
 
 
@@ -110,6 +110,6 @@ def export_merged_csv(spark: SparkSession, folder: str) -> DataFrame:
     from text and empty text reads back as null.
     """
     table = merged(spark, folder)
-    out = job_dir(spark, "export_merged_csv")
+    out = job_dir(spark, "export_merged_csv", source=folder)
     sink_csv(table, out, single_file=True)
     return read_csv_folder(spark, out, table.schema)

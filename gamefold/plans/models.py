@@ -11,7 +11,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gamefold.operators.rollup import title_totals
@@ -112,25 +112,16 @@ def title_engagement_clusters(spark: SparkSession, folder: str, k: int = 4, seed
     )
 
 
-def sample_titles_for_review(spark: SparkSession, folder: str, per_title: int = 5,
-                             fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """A reproducible sample of activity rows, stratified by title.
+def sample_titles_for_review(spark: SparkSession, folder: str, per_title: int = 5, seed: int = 42) -> DataFrame:
+    """A reproducible random sample: ``per_title`` activity rows of every title.
 
-    Each row draws a uniform number from a hash of its own values and the
-    seed, so the sample does not depend on partitioning or row order.  A row is
-    kept when its draw is under ``max(fraction, per_title / rows of its title)``:
-    small titles keep about ``per_title`` rows and large ones ``fraction`` of
-    theirs.  Title sizes come from a partial aggregation joined back on the
-    title; nothing gathers a title's rows in one task.
+    Titles with fewer rows give all of theirs.  Rows are drawn by a hash of their own
+    values and the seed, so the sample doesn't depend on partitioning or row order.
+    Each task keeps its first ``per_title`` rows of a title before the shuffle, so a
+    title's rows never meet in one task.
     """
     log = read_table(spark, folder, "play_log")
-    sizes = log.groupBy("game_name").agg(F.count(F.lit(1)).alias("title_rows"))
-    draw = (F.abs(F.xxhash64(*log.columns, F.lit(seed))) % F.lit(1_000_000)) / F.lit(1_000_000.0)
-    rate = F.greatest(F.lit(fraction), F.lit(float(per_title)) / F.col("title_rows"))
-    return (
-        log.join(sizes, log["game_name"].eqNullSafe(sizes["game_name"]), "left")
-        .drop(sizes["game_name"])
-        .withColumn("draw", draw)
-        .where(F.col("draw") < rate)
-        .select(*log.columns, "title_rows", "draw")
-    )
+    draw = F.xxhash64(*log.columns, F.lit(seed))
+    by_draw = Window.partitionBy("game_name").orderBy("draw")
+    rows = log.withColumn("draw", draw).withColumn("place", F.row_number().over(by_draw))
+    return rows.where(F.col("place") <= per_title).drop("place")

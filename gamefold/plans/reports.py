@@ -87,6 +87,16 @@ def sales_by_year(spark: SparkSession, folder: str) -> DataFrame:
     return top_n_with_other(merged(spark, folder), "year")
 
 
+def sales_by_genre_drop_row(spark: SparkSession, folder: str) -> DataFrame:
+    """The genre report over inputs cleaned with the drop-row policy."""
+    return top_n_with_other(merged(spark, folder, policy="drop_row"), "genre")
+
+
+def merged_by_year_platform(spark: SparkSession, folder: str) -> DataFrame:
+    """Global sales per release year and platform; the rows that activity adds have a null year."""
+    return merged(spark, folder).groupBy("year", "platform").agg(F.sum("global_sales").alias("total_global_sales"))
+
+
 def sales_vs_play_hours(spark: SparkSession, folder: str) -> DataFrame:
     return sales_vs_metric(merged(spark, folder), "total_play_hours")
 
@@ -101,7 +111,7 @@ def sales_vs_play_hours_keyed(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_suite(spark: SparkSession, folder: str) -> DataFrame:
     """All five reports from one merged table, saved under the job folder."""
-    return report_suite_of(merged(spark, folder), job_dir(spark, "reports"))
+    return report_suite_of(merged(spark, folder), job_dir(spark, "reports", source=folder))
 
 
 def publisher_platform_sales(spark: SparkSession, folder: str) -> DataFrame:

@@ -183,3 +183,10 @@ FROM merged WHERE unique_player_on_steam IS NOT NULL AND global_sales IS NOT NUL
 PUBLISHER_PLATFORM_SALES_SQL = MERGED_USE_ZERO + """
 SELECT publisher, platform, sum(global_sales) AS total_global_sales, count(*) AS rows
 FROM merged GROUP BY publisher, platform"""
+
+SALES_BY_GENRE_DROP_ROW_SQL = (
+    with_blocks(CLEANED_INPUTS_DROP_ROW, TITLE_TOTALS, MERGED_ALL).rstrip() + "," + top_with_other("genre")
+)
+MERGED_BY_YEAR_PLATFORM_SQL = (
+    MERGED_USE_ZERO + "SELECT year, platform, sum(global_sales) AS total_global_sales FROM merged GROUP BY ALL"
+)

@@ -14,6 +14,7 @@ import sys
 
 import io
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -38,6 +39,9 @@ LINES_STRUCT = T.StructType(
     ]
 )
 
+# What reading a member raises: bad data or checksum, an unknown method, a password.
+DAMAGED = (zipfile.BadZipFile, zlib.error, OSError, ValueError, EOFError, NotImplementedError, RuntimeError)
+
 # Lines emitted per Arrow batch.
 BATCH_LINES = 50_000
 
@@ -109,7 +113,12 @@ def _lines(basename_prefix: str, with_unreadable: bool = False):
                         continue
                     try:
                         text = archive.read(info).decode("utf-8", errors="replace")
-                    except (zipfile.BadZipFile, OSError, ValueError, EOFError, NotImplementedError):
+                    except DAMAGED:
+                        if with_unreadable:
+                            out["archive_name"].append(name)
+                            out["member_name"].append(info.filename)
+                            out["line_no"].append(None)
+                            out["line"].append(None)
                         continue
                     for i, line in enumerate(member_lines(text), start=1):
                         out["archive_name"].append(name)
@@ -144,7 +153,8 @@ def csv_member_lines(archives: DataFrame, basename_prefix: str = "") -> DataFram
 def unpack(archives: DataFrame, basename_prefix: str = "") -> DataFrame:
     """Lines of CSV members as in :func:`csv_member_lines`, plus one row per
     archive that does not open, with null ``member_name``, ``line_no`` and
-    ``line``; one pass over the archives gives both."""
+    ``line``, and one per member that can't be read, with null ``line_no`` and
+    ``line``; one pass over the archives gives all of them."""
     return spread(archives).mapInPandas(_lines(basename_prefix.lower(), with_unreadable=True), LINES_SCHEMA)
 
 

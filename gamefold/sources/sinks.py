@@ -7,13 +7,14 @@ Two sets of text rules:
   back as null.
 * lossless: a header, every value quoted, doubled quotes inside, white space
   kept, null written as the marker ``\N`` and '' as ``""``; reading back
-  with the same rules gives the same rows.  (A text value equal to the marker
-  itself would read back as null.)
+  with the same rules gives the same rows.  Text that begins with a backslash
+  gets one more, so that no text is taken for the marker.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 LOSSLESS_OPTIONS = {
@@ -43,14 +44,29 @@ def sink_csv(df: DataFrame, path: str, single_file: bool = False, **options: str
 
 def read_csv_folder(spark: SparkSession, path: str, schema: T.StructType, **options: str) -> DataFrame:
     """Read a CSV folder with a header, binding columns to ``schema``."""
-    return spark.read.options(header="true", **options).schema(schema).csv(path)
+    return spark.read.options(header="true", multiLine="true", **options).schema(schema).csv(path)
+
+
+def _texts(df: DataFrame, change) -> DataFrame:
+    """``df`` with ``change`` applied to text that begins with a backslash."""
+    names = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    return df.withColumns({n: F.when(F.col(n).startswith("\\"), change(F.col(n))).otherwise(F.col(n)) for n in names})
+
+
+def escaped(df: DataFrame) -> DataFrame:
+    """Text as the lossless rules write it."""
+
+    def longer(text: Column) -> Column:
+        return F.concat(F.lit("\\"), text)
+
+    return _texts(df, longer)
 
 
 def land_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as CSV text that reads back as exactly the same rows."""
-    df.write.mode("overwrite").options(**LOSSLESS_OPTIONS).csv(path)
+    escaped(df).write.mode("overwrite").options(**LOSSLESS_OPTIONS).csv(path)
 
 
 def read_landed_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read CSV written by :func:`land_csv`."""
-    return spark.read.options(**LOSSLESS_OPTIONS).schema(schema).csv(path)
+    return _texts(spark.read.options(**LOSSLESS_OPTIONS).schema(schema).csv(path), lambda text: F.substr(text, F.lit(2)))

@@ -29,3 +29,31 @@ def table_glob(folder: str, name: str) -> str:
     table's own file lets a stream read one table out of a folder of tables.
     """
     return f"{folder.rstrip('/')}/{name[:-1]}[{name[-1]}].parquet"
+
+
+class VersionedTable:
+    """A stored table whose versions lie side by side, one folder each.
+
+    A version counts once its write has finished.  Old versions are kept; whoever runs
+    the jobs decides how long.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark, self.path = spark, path
+
+    def _numbers(self, pattern: str) -> list[int]:
+        context = self.spark.sparkContext
+        root = context._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{pattern}")
+        found = root.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(root) or []
+        return sorted(int(part[len("version=") :]) for f in found for part in f.getPath().toString().split("/") if part.startswith("version="))
+
+    def read(self) -> DataFrame | None:
+        """The last complete version, or None before the first."""
+        complete = self._numbers("version=*/_SUCCESS")
+        return self.spark.read.parquet(f"{self.path}/version={complete[-1]}") if complete else None
+
+    def write(self, table: DataFrame) -> DataFrame:
+        """Store ``table``, which may read the last version, as the next one."""
+        number = max(self._numbers("version=*"), default=0) + 1
+        table.write.parquet(f"{self.path}/version={number}")
+        return self.spark.read.parquet(f"{self.path}/version={number}")

@@ -34,7 +34,9 @@ class BatchLog:
         full = T.StructType(self.schema.fields + [T.StructField(BATCH, T.LongType())])
         try:
             return self.spark.read.schema(full).parquet(self.path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], full)
 
     def before(self, batch_id: int) -> DataFrame:
@@ -81,7 +83,9 @@ class PartitionedBatchLog(BatchLog):
         )
         try:
             return self.spark.read.schema(full).parquet(self.path).drop(self.part)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], full).drop(self.part)
 
     def before_in(self, batch_id: int, values: list) -> DataFrame:
@@ -92,7 +96,9 @@ class PartitionedBatchLog(BatchLog):
         )
         try:
             rows = self.spark.read.schema(full).parquet(self.path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], self.schema)
         known = [v for v in values if v is not None]
         keep = F.col(self.part).isin(known) if known else F.lit(False)

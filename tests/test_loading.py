@@ -179,7 +179,7 @@ def test_export_applies_default_text_rules(spark, data_root):
     want = sorted((default_rules(r) for r in table.collect()), key=brute.key)
     got = sorted((tuple(r) for r in merge_jobs.export_merged_csv(spark, folder).collect()), key=brute.key)
     assert [brute.key(r) for r in got] == [brute.key(r) for r in want]
-    files = [f for f in spark.read.text(f"{spark.conf.get('spark.checkpoint.dir', None) or spark.sparkContext.getCheckpointDir()}/gamefold/export_merged_csv").inputFiles()]
+    files = [f for f in spark.read.text(f"{spark.conf.get('spark.checkpoint.dir', None) or spark.sparkContext.getCheckpointDir()}/gamefold/export_merged_csv/*").inputFiles()]
     assert len(files) == 1
 
 
