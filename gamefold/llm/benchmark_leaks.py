@@ -23,7 +23,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gamefold.llm.vectors import summed, vector_batch
+from gamefold.llm.vectors import SCHEMA, summed, vector_batch
 from gamefold.llm.words import mix, text_words
 from gamefold.sources.tables import read_table
 
@@ -104,7 +104,7 @@ def latent_space(docs: DataFrame) -> np.ndarray:
     passages, whose leading right singular vectors are close to those of ``A``.  Each is
     divided by its singular value, so that what all texts share doesn't outweigh the rest.
     """
-    total = summed(docs.select("text").mapInArrow(_statistics, "part binary"))
+    total = summed(docs.select("text").mapInArrow(_statistics, SCHEMA))
     if total is None:
         return np.zeros((SLOTS + 1, RANK), np.float32)
     sums = total.reshape(SKETCH + 1, SLOTS + 1)

@@ -8,7 +8,7 @@ shingle left out once as well, which finds parts that differ in one; how many is
 chosen by the expected cost.
 
 Documents that agree in a segment are put under one of them, the leader.  A few are
-compared with each other; many only with the leader.  Those that may still be alike without the leader's help share
+compared with each other, first by a sketch that tells most apart; many only with the leader.  Those that may still be alike without the leader's help share
 some of their differences from it, so they are grouped anew by those, until no
 group is left.  The links found this way connect exactly the documents that all
 pairs would connect.
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from gamefold.llm.components import components
 from gamefold.llm.scratch import Scratch
-from gamefold.llm.vectors import summed
+from gamefold.llm.vectors import summed, vector_batch
 from gamefold.llm.words import mix, sequences, text_words
 from gamefold.sources.tables import read_table
 
@@ -113,32 +113,86 @@ def segment_keys(shingles: np.ndarray, band: int, segments: int, double: int, sp
     return mix(np.concatenate([parts[~empty] if empty.sum() <= spare else parts, without]))
 
 
+def sketch(shingles: np.ndarray) -> bytes:
+    """One bit for each shingle, in as many bits as twice the set's size or more."""
+    width = 1 << max(6, (2 * len(shingles) - 1).bit_length())
+    bits = np.zeros(width, bool)
+    bits[((shingles >> np.uint64(20)) & np.uint64(width - 1)).astype(np.int64)] = True
+    return np.packbits(bits, bitorder="little").tobytes()
+
+
+def plausible(sketches: list[bytes], sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Which sets may be alike another one: each bit that differs is a shingle that differs."""
+    width = min(map(len, sketches)) // 8
+    bits = np.stack([np.bitwise_or.reduce(np.frombuffer(x, np.uint64).reshape(-1, width), axis=0) for x in sketches])
+    found = np.zeros(len(sizes), bool)
+    for k in range(len(sizes) - 1):
+        apart = np.bitwise_count(bits[k + 1 :] ^ bits[k]).sum(axis=1, dtype=np.int64)
+        near = apart * (100 + percent) <= (sizes[k + 1 :] + sizes[k]) * (100 - percent)
+        found[k + 1 :] |= near
+        found[k] |= near.any()
+    return found
+
+
+def _live(percent: int):
+    """The rows of each leader's documents that may be alike another of them."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        leader, members, sketches, sizes = None, [], [], []
+
+        def kept() -> list[tuple[int, int]]:
+            if len(members) < 2:
+                return []
+            return [(leader, members[k]) for k in np.flatnonzero(plausible(sketches, np.array(sizes), percent))]
+
+        def batch_of(rows: list[tuple[int, int]]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array([x[k] for x in rows], pa.int64()) for k in (0, 1)], names=["leader", "member"])
+
+        for batch in batches:
+            found = []
+            for row in batch.to_pylist():
+                if row["leader"] != leader:
+                    found += kept()
+                    leader, members, sketches, sizes = row["leader"], [], [], []
+                members.append(row["member"])
+                sketches.append(row["sketch"])
+                sizes.append(row["n_shingles"])
+            yield batch_of(found)
+        yield batch_of(kept())
+
+    return run
+
+
 def _slots(shingles: np.ndarray) -> np.ndarray:
     return (shingles & np.uint64(SLOTS - 1)).astype(np.int64)
 
 
 def _describe(size: int):
-    """Size and fingerprint of each set, and in a last row of their own the task's counts by slot."""
+    """Size, fingerprint and sketch of each set, and in rows of their own the task's counts by slot."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals, kind, names = np.zeros(SLOTS, np.float32), pa.int64(), ["doc_id", "n_shingles", "mark", "part"]
+        totals, kind, names = np.zeros(SLOTS, np.float32), pa.int64(), ["doc_id", "n_shingles", "mark", "sketch", "piece", "part"]
         for batch in batches:
             counts, marks, kind = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows, np.int64), batch.column("doc_id").type
+            sketches: list[bytes | None] = [None] * batch.num_rows
             for row, shingles in text_sets(batch.column("text"), size):
                 counts[row], marks[row] = len(shingles), fingerprint(shingles)
+                sketches[row] = sketch(shingles)
                 np.add.at(totals, _slots(shingles), np.float32(1))
+            none = [pa.nulls(batch.num_rows, pa.int32()), pa.nulls(batch.num_rows, pa.binary())]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(counts), pa.array(marks, mask=counts == 0), pa.nulls(batch.num_rows, pa.binary())], names=names
+                [batch.column("doc_id"), pa.array(counts), pa.array(marks, mask=counts == 0), pa.array(sketches, pa.binary()), *none], names=names
             )
-        last = [pa.nulls(1, kind), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.array([totals.tobytes()], pa.binary())]
-        yield pa.RecordBatch.from_arrays(last, names=names)
+        sums = vector_batch(totals)
+        none = [pa.nulls(sums.num_rows, t) for t in (kind, pa.int64(), pa.int64(), pa.binary())]
+        yield pa.RecordBatch.from_arrays([*none, *sums.columns], names=names)
 
     return run
 
 
 def frequent_slots(described: DataFrame) -> np.ndarray:
     """Which slots hold far more shingles than chance gives them, so some frequent one."""
-    totals = summed(described.where("part is not null").select("part"))
+    totals = summed(described.where("part is not null").select("piece", "part"))
     if totals is None:
         return np.zeros(SLOTS, bool)
     return totals > totals.mean() + 5 * math.sqrt(totals.mean()) + 10
@@ -411,9 +465,9 @@ def _led(groups: DataFrame) -> DataFrame:
 def _sources(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
     """One text for each set that ``pairs`` names."""
     named = pairs.select(F.col("leader").alias("named")).union(pairs.select("member")).distinct()
-    chosen = sets.groupBy("mark").agg(F.min("doc_id").alias("of"), F.first("n_shingles").alias("n_shingles"))
+    chosen = sets.groupBy("mark").agg(F.min("doc_id").alias("of"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"))
     chosen = chosen.join(named, F.col("mark") == F.col("named")).drop("named")
-    return docs.select("doc_id", "text").join(chosen, F.col("doc_id") == F.col("of")).select("mark", "n_shingles", "text")
+    return docs.select("doc_id", "text").join(chosen, F.col("doc_id") == F.col("of")).select("mark", "n_shingles", "sketch", "text")
 
 
 def link_near_copies(spark: SparkSession, docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -428,8 +482,8 @@ def link_near_copies(spark: SparkSession, docs: DataFrame, size: int = 5, percen
     scratch = Scratch(spark, "near-copies")
     kind = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("doc_id", "text")
-    described = scratch.keep(texts.mapInArrow(_describe(size), f"doc_id {kind}, n_shingles bigint, mark bigint, part binary"))
-    sets = described.where("part is null").drop("part")
+    described = scratch.keep(texts.mapInArrow(_describe(size), f"doc_id {kind}, n_shingles bigint, mark bigint, sketch binary, piece int, part binary"))
+    sets = described.where("part is null").drop("piece", "part")
     largest = sets.agg(F.max("n_shingles")).first()[0] or 0
     limits = bands(largest, percent)
     # Documents and their shingles by band: a few dozen rows.
@@ -452,7 +506,9 @@ def link_near_copies(spark: SparkSession, docs: DataFrame, size: int = 5, percen
         few = scratch.keep(weights.select(F.col("leader").alias("by"), ((F.col("n") < FEW) & (F.col("weight") <= FEW_SHINGLES)).alias("few")))
         placed = pairs.join(few, F.col("leader") == F.col("by"))
         small = placed.where("few").select("leader", "member").union(few.where("few").select("by", F.col("by").alias("member")))
-        texts = small.join(source, F.col("member") == F.col("mark")).select("leader", "member", "text")
+        sketched = small.join(source, F.col("member") == F.col("mark")).select("leader", "member", "n_shingles", "sketch")
+        live = sketched.repartition("leader").sortWithinPartitions("leader").mapInArrow(_live(percent), "leader bigint, member bigint")
+        texts = live.join(source, F.col("member") == F.col("mark")).select("leader", "member", "text")
         links.append(scratch.keep(texts.repartition("leader").sortWithinPartitions("leader").mapInArrow(_compare_all(size, percent), "leader bigint, member bigint")))
 
         large = placed.where("not few").select("leader", "member", "many")

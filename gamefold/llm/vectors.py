@@ -13,21 +13,26 @@ from pyspark.sql import DataFrame
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+PIECE = 1 << 15
+SCHEMA = "piece int, part binary"
+
+
 def vector_batch(vector: np.ndarray) -> pa.RecordBatch:
-    """A task's vector as one row, of 32-bit floats."""
-    return pa.RecordBatch.from_arrays([pa.array([vector.astype(np.float32).tobytes()], pa.binary())], names=["part"])
+    """A task's vector as rows of 32-bit floats, cut into pieces so that no row is large."""
+    parts = [vector[at : at + PIECE].astype(np.float32).tobytes() for at in range(0, len(vector), PIECE)]
+    return pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int32()), pa.array(parts, pa.binary())], names=["piece", "part"])
 
 
 def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(1)
+    totals: dict[int, np.ndarray] = {}
     for batch in batches:
-        for part in batch.column("part"):
-            total = total + np.frombuffer(part.as_buffer(), np.float32)
-    if len(total) > 1:
-        yield vector_batch(total)
+        for piece, part in zip(batch.column("piece").to_pylist(), batch.column("part")):
+            totals[piece] = totals.get(piece, 0) + np.frombuffer(part.as_buffer(), np.float32).astype(float)
+    parts = [totals[piece].astype(np.float32).tobytes() for piece in sorted(totals)]
+    yield pa.RecordBatch.from_arrays([pa.array(sorted(totals), pa.int32()), pa.array(parts, pa.binary())], names=["piece", "part"])
 
 
 def summed(rows: DataFrame) -> np.ndarray | None:
-    """The sum of the vectors in column ``part``, in two levels; None without rows."""
-    total = rows.repartition(16).mapInArrow(_added, "part binary").coalesce(1).mapInArrow(_added, "part binary").first()
-    return None if total is None else np.frombuffer(total[0], np.float32)
+    """The sum of all tasks' vectors, whose pieces are spread over tasks; None without rows."""
+    parts = rows.repartition(16, "piece").mapInArrow(_added, SCHEMA).orderBy("piece").collect()
+    return np.concatenate([np.frombuffer(row["part"], np.float32) for row in parts]) if parts else None
