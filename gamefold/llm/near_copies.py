@@ -487,8 +487,11 @@ def link_near_copies(spark: SparkSession, docs: DataFrame, size: int = 5, percen
     largest = sets.agg(F.max("n_shingles")).first()[0] or 0
     limits = bands(largest, percent)
     # Documents and their shingles by band: a few dozen rows.
-    band = sum((F.col("n_shingles") >= low).cast("int") for low, *_ in limits[1:]) if len(limits) > 1 else F.lit(0)
-    held = {row[0]: row[1:] for row in sets.where("n_shingles > 0").groupBy(band.alias("band") if limits else F.lit(0)).agg(F.count(F.lit(1)), F.avg("n_shingles"), F.sum("n_shingles")).collect()}
+    held = {}
+    if limits:
+        band = sum((F.col("n_shingles") >= low).cast("int") for low, *_ in limits) - 1
+        counted = sets.where("n_shingles > 0").groupBy(band.alias("band"))
+        held = {row[0]: row[1:] for row in counted.agg(F.count(F.lit(1)), F.avg("n_shingles"), F.sum("n_shingles")).collect()}
     plan = [(low, end, *allocation(*held.get(b, (0, low))[:2], most)) for b, (low, end, most) in enumerate(limits)]
     keys = sum(total for _, _, total in held.values()) * 2 * (100 - percent) / percent
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(keys / CHUNK))
