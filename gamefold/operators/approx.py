@@ -1,7 +1,7 @@
 """Approximate per-key summaries built on Spark's mergeable sketches.
 
 Each is a partial aggregation: every task folds its rows into a small sketch
-(HyperLogLog++ registers, a quantile summary) and only the sketches are
+(HyperLogLog registers, a quantile summary) and only the sketches are
 shuffled, so a key holding a large share of the rows costs no more shuffle
 than any other key.
 """
@@ -12,9 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_distinct_per_key(df: DataFrame, key: str, value: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct non-null ``value`` per ``key`` (relative std. error ``rsd``)."""
-    return df.groupBy(key).agg(F.approx_count_distinct(value, rsd).cast("double").alias("approx_distinct"))
+def approx_distinct_per_key(df: DataFrame, key: str, value: str, bits: int = 14) -> DataFrame:
+    """Estimated distinct non-null ``value`` per ``key``.
+
+    A sketch has ``2 ** bits`` registers (14: a standard error below 1%), but stays
+    a short list of values while a key has few of them.
+    """
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(value, bits))
+    return df.groupBy(key).agg(F.coalesce(estimate, F.lit(0)).cast("double").alias("approx_distinct"))
 
 
 def approx_quantiles_per_key(

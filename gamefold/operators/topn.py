@@ -47,8 +47,10 @@ def top_n_with_other(
         raise ValueError(f"nulls must be one of {NULL_MODES}, got {nulls!r}")
     other, unknown = f"Other {dim}", f"Unknown {dim}"
     totals = totals_by(df, dim, measure)
-    ranked_from = totals if nulls == "other" else totals.where(F.col("key").isNotNull())
-    kept = top_keys(ranked_from, n).where(F.col("key").isNotNull()).select(F.col("key").alias("kept"))
+    named = F.col("key").isNotNull()
+    # One place more makes up for the null group, so that both modes rank the same totals.
+    ranked = top_keys(totals, n) if nulls == "other" else top_keys(top_keys(totals, n + 1).where(named), n)
+    kept = ranked.where(named).select(F.col("key").alias("kept"))
     labelled = totals.join(F.broadcast(kept), F.col("key") == F.col("kept"), "left")
     key_text = F.col("key").cast("string")
     if nulls == "other":

@@ -123,3 +123,19 @@ SELECT CAST(c.cohort_month AS DATE) AS cohort_month,
 FROM active a JOIN cohorts c USING (user_id) JOIN sizes s USING (cohort_month)
 GROUP BY ALL
 """
+
+TITLES_BOUGHT_TOGETHER_SQL = """
+WITH bought AS (
+  SELECT DISTINCT user_id, game_name AS title FROM play_log
+  WHERE operation = 'purchase' AND user_id IS NOT NULL AND game_name <> ''
+), everyone AS (SELECT count(DISTINCT user_id) AS n FROM bought),
+buyers AS (SELECT title, count(*) AS n FROM bought GROUP BY title),
+pairs AS (
+  SELECT a.title, b.title AS other_title, count(*) AS buyers_both
+  FROM bought a JOIN bought b ON a.user_id = b.user_id AND a.title <> b.title GROUP BY 1, 2
+)
+SELECT p.title, p.other_title, p.buyers_both, p.buyers_both / e.n AS support,
+       p.buyers_both / a.n AS confidence, (p.buyers_both / a.n) / (b.n / e.n) AS lift
+FROM pairs p CROSS JOIN everyone e JOIN buyers a ON a.title = p.title JOIN buyers b ON b.title = p.other_title
+WHERE 100 * p.buyers_both >= e.n
+"""

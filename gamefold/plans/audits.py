@@ -259,3 +259,29 @@ def player_retention_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return counts.join(sizes, "cohort_month").select(
         "cohort_month", "months_since", "cohort_size", "active_users", (F.col("active_users") / F.col("cohort_size")).alias("retention")
     )
+
+
+def titles_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of titles that at least one percent of all buyers bought both of.
+
+    Both titles of such a pair have that many buyers themselves, so only those are
+    paired: at most a hundred times as many titles as an average buyer has, however
+    large the log.  That also bounds the pairs of an account that buys everything.
+    """
+    log = read_table(spark, folder, "play_log").where("operation = 'purchase' and user_id is not null and game_name <> ''")
+    bought = log.select("user_id", F.col("game_name").alias("title")).distinct()
+    everyone = bought.agg(F.count_distinct("user_id")).scalar()
+    common = bought.groupBy("title").agg(F.count(F.lit(1)).alias("buyers")).where(100 * F.col("buyers") >= everyone)
+    baskets = bought.join(common.select("title"), "title")
+    pairs = baskets.join(baskets.withColumnRenamed("title", "other_title"), "user_id").where("title <> other_title")
+    both = pairs.groupBy("title", "other_title").agg(F.count(F.lit(1)).alias("buyers_both")).where(100 * F.col("buyers_both") >= everyone)
+    others = common.select(F.col("title").alias("other_title"), F.col("buyers").alias("other_buyers"))
+    confidence = F.col("buyers_both") / F.col("buyers")
+    return both.join(common, "title").join(others, "other_title").select(
+        "title",
+        "other_title",
+        "buyers_both",
+        (F.col("buyers_both") / everyone).alias("support"),
+        confidence.alias("confidence"),
+        (confidence / (F.col("other_buyers") / everyone)).alias("lift"),
+    )

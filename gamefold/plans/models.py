@@ -14,9 +14,10 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gamefold.operators.cleaning import dedup_rows
 from gamefold.operators.rollup import title_totals
-from gamefold.plans.merge_jobs import cleaned_activity, cleaned_sales, merged
-from gamefold.sources.tables import read_table
+from gamefold.plans.merge_jobs import cleaned_activity, merged
+from gamefold.sources.tables import read_sales, read_table
 
 
 def engagement_points(table: DataFrame) -> DataFrame:
@@ -45,7 +46,7 @@ def sales_engagement_regression(spark: SparkSession, folder: str) -> DataFrame:
     points = engagement_points(merged(spark, folder))
     usable = points.where(
         ~F.isnan("total_sales") & ~F.isnan("total_play_hours")
-    ).withColumn("unique_player_on_steam", F.col("unique_player_on_steam").cast("double"))
+    ).withColumn("unique_player_on_steam", F.col("unique_player_on_steam").cast("double")).checkpoint()
     model = fit_linear(usable, "total_sales", ["total_play_hours", "unique_player_on_steam"])
     coef = model.coefficients.toArray()
     return spark.createDataFrame(
@@ -56,30 +57,35 @@ def sales_engagement_regression(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def title_features(spark: SparkSession, folder: str) -> DataFrame:
-    """Per activity title: units bought, hours played and distinct players."""
-    totals = title_totals(cleaned_activity(spark, folder))
+    """Per activity title: units bought, hours played and distinct players.
+
+    Rows without a title are left out.  The result is stored, so that fitting and
+    scoring don't read the log again.
+    """
+    totals = title_totals(cleaned_activity(spark, folder)).where("name <> ''")
     return totals.where(~F.isnan("units") & ~F.isnan("hours")).select(
         "name", "units", "hours", F.col("users").cast("double").alias("players")
-    )
+    ).checkpoint()
 
 
 def predict_title_sales_from_activity(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit global sales per title on its activity rollup and score titles that
-    have no sales rows.
+    """Fit global sales per title on its activity rollup and score titles whose
+    sales aren't known.
 
-    Titles with sales rows train a least-squares model (label: the sum of
-    their releases' global sales); the output lists every activity title with
-    its features, its known sales (null when it has no release) and the
-    model's prediction, flagged ``scored`` for titles without sales rows.
+    Titles with known sales train a least-squares model (label: the sum of
+    their releases' global sales, unknown ones left out); the output lists every
+    activity title with its features, its known sales (null when no release has
+    any) and the model's prediction, flagged ``scored`` where sales aren't known.
     """
     features = title_features(spark, folder)
     sales = (
-        cleaned_sales(spark, folder)
+        dedup_rows(read_sales(spark, folder))
+        .where(F.col("global_sales").isNotNull() & ~F.isnan("global_sales"))
         .groupBy("name")
         .agg(F.sum("global_sales").alias("known_sales"))
     )
-    rows = features.join(sales, "name", "left")
-    train = rows.where(F.col("known_sales").isNotNull() & ~F.isnan("known_sales"))
+    rows = features.join(sales, "name", "left").checkpoint()
+    train = rows.where(F.col("known_sales").isNotNull())
     model = fit_linear(train, "known_sales", ["units", "hours", "players"])
     scored = model.transform(VectorAssembler(inputCols=["units", "hours", "players"], outputCol="features").transform(rows))
     return scored.select(

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from gamefold.sources.specs import TableSpec
+from gamefold.schemas import NULL_POLICIES
+from gamefold.sources.specs import InvalidSpec, TableSpec
 
 # Reader options shared by every scan: standard quoting with doubled quotes,
 # text kept as is, unparsable fields null.
@@ -45,6 +46,8 @@ def load_table(spark: SparkSession, spec: TableSpec, root: str) -> DataFrame:
     Declared specs use their columns and types; autodetected specs use the
     schema inferred from the files.
     """
+    if spec.handle_nulls not in NULL_POLICIES:
+        raise InvalidSpec(f"table spec {spec.spec_id} ({spec.name}) is invalid: unknown policy")
     path = f"{root.rstrip('/')}/{spec.location.strip('/')}"
     schema = infer_csv_schema(spark, path, spec.has_header) if spec.autodetect else spec.declared_schema()
     return scan_csv(spark, path, schema, header=spec.has_header)

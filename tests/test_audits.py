@@ -22,6 +22,8 @@ CASES = [
     (audits.engagement_by_publisher, audit_sql.ENGAGEMENT_BY_PUBLISHER_SQL),
     (audits.top_titles_by_play_hours, audit_sql.TOP_TITLES_BY_PLAY_HOURS_SQL),
     (audits.title_daily_engagement, audit_sql.TITLE_DAILY_ENGAGEMENT_SQL),
+    (audits.player_retention_by_month, audit_sql.PLAYER_RETENTION_BY_MONTH_SQL),
+    (audits.titles_bought_together, audit_sql.TITLES_BOUGHT_TOGETHER_SQL),
 ]
 
 
