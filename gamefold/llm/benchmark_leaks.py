@@ -36,8 +36,11 @@ PASSAGE = 32  # words of a passage in the matrix
 BLOCK = 8  # words; the passages that are searched begin and end between blocks
 # Longest item (in words) that is searched with passages of so many blocks (a power
 # of two), and how many blocks lie between their starts.
-SCALES = ((24, 2, 1), (48, 4, 2), (1 << 30, 8, 4))
-CLOSE = 0.55  # least cosine of a candidate
+SCALES = tuple((24 << k, 2 << k, 1 << k) for k in range(26))
+# Least cosine of a candidate: low, as a passage may share only half of an item's words
+# and hold others besides.  Most candidates then fail the count of shared words.
+CLOSE = 0.3
+AT_ONCE = 1 << 20  # words of passages that are counted at once
 COPIED = 0.8  # share of an item in the common subsequence that makes a leak
 REWORDED = 0.5  # the same where the answer is found too
 ANSWERED = 0.8  # share of the answer's words that must be there
@@ -133,6 +136,11 @@ class LeakFinder:
 
     def __init__(self, items: Items, space: np.ndarray) -> None:
         self.items, self.space, self.scales, shortest = items, space, [], 0
+        self.sizes = np.array([len(words) for words in items.words])
+        # How many words of each item are in each slot, up to 255.
+        self.counts = np.zeros((len(items.words), SLOTS + 1), np.uint8)
+        for row, words in zip(self.counts, items.words):
+            row[:] = np.minimum(np.bincount(_slots(np.array(words, np.uint64)), minlength=SLOTS + 1), 255)
         for longest, blocks, step in SCALES:
             chosen = [i for i, words in enumerate(items.words) if shortest < len(words) <= longest]
             shortest = longest
@@ -140,8 +148,32 @@ class LeakFinder:
                 vectors = np.stack([space[_slots(np.array(items.words[i], np.uint64))].sum(axis=0) for i in chosen])
                 self.scales.append((np.array(chosen), blocks, step, vectors / (np.linalg.norm(vectors, axis=1, keepdims=True) + 1e-30)))
 
+    def sharing(self, slots: np.ndarray, before: np.ndarray, items: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Whether the words from ``begins`` to ``ends`` can hold ``REWORDED`` of the item's words.
+
+        ``before`` is where each word's slot was last seen.  Words that meet in a slot count as
+        one, so no region that holds enough words is refused.
+        """
+        enough, lengths = np.zeros(len(items), bool), ends - begins
+        for lot in np.array_split(np.arange(len(items)), 1 + int(lengths.sum()) // AT_ONCE):
+            if len(lot):
+                n, begin = lengths[lot], begins[lot]
+                firsts = np.cumsum(n) - n
+                places = np.arange(n.sum()) + np.repeat(begin - firsts, n)
+                counts = self.counts[np.repeat(items[lot], n), slots[places]]
+                counts[before[places] >= np.repeat(begin, n)] = 0
+                enough[lot] = np.add.reduceat(counts, firsts, dtype=np.int64) >= np.minimum(REWORDED * self.sizes[items[lot]], 255)
+        return enough
+
     def candidates(self, words: np.ndarray, firsts: np.ndarray) -> Iterator[tuple[int, int, int, int, float]]:
-        """(text, item, first and end word of the passage, cosine) of all close passages."""
+        """(text, item, first and end word of the region, cosine) of all close passages.
+
+        The region is the passage and as many words on either side as the item has.
+        """
+        every = _slots(words)
+        order = np.argsort(every, kind="stable")
+        before = np.full(len(every), -1)
+        before[order[1:]] = np.where(every[order[1:]] == every[order[:-1]], order[:-1], -1)
         starts, first_blocks = _starts(firsts, BLOCK)
         slots = np.ascontiguousarray(_by_place(words, starts, BLOCK).T)
         blocks_of = self.space[slots[0]]
@@ -160,8 +192,13 @@ class LeakFinder:
             here = passages[begin]
             length = np.sqrt(np.einsum("ij,ij->i", here, here)) + np.float32(1e-30)
             cosines = here @ vectors.T
-            for at, k in zip(*np.nonzero(cosines >= CLOSE * length[:, None])):
-                yield int(owner[begin[at]]), int(chosen[k]), int(starts[begin[at]]), int(ends[end[at]]), float(cosines[at, k] / length[at])
+            at, k = np.nonzero(cosines >= CLOSE * length[:, None])
+            texts, items = owner[begin[at]], chosen[k]
+            first = np.maximum(firsts[texts], starts[begin[at]] - self.sizes[items])
+            last = np.minimum(firsts[texts + 1], ends[end[at]] + self.sizes[items])
+            enough = self.sharing(every, before, items, first, last)
+            found = (texts, items, first, last, cosines[at, k] / length[at])
+            yield from zip(*(column[enough].tolist() for column in found))
 
     def leaks(self, column: pa.Array) -> list[tuple[int, int, float, float, float]]:
         """(row, item, cosine, shares of item and answer found) of all leaks of a text column."""
@@ -173,7 +210,7 @@ class LeakFinder:
                 if found.get((row + text, item), (0, 0, 0))[1] >= COPIED:
                     continue
                 wanted, answer = self.items.words[item], self.items.answers[item]
-                region = words[max(firsts[text], start - len(wanted)) : min(firsts[text + 1], end + len(wanted))]
+                region = words[start:end]
                 there = set(region.tolist())
                 if sum(map(there.__contains__, wanted)) < REWORDED * len(wanted):
                     continue
