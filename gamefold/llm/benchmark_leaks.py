@@ -4,7 +4,8 @@ Passages of all documents are compared with the items in a latent semantic space
 the leading singular vectors of the TF-IDF matrix of all passages, found by a
 randomised SVD whose sums are made where the texts lie.  Passages close to an item
 are then checked word by word: a long enough common subsequence is a leak, a
-shorter one (a paraphrase) is one if the item's answer stands there too.
+shorter one (a paraphrase) is one if the item's answer stands there too.  Items that
+stand in a text word for word are found by hashes first; short items only so.
 
 Every step is a pass over the texts that sends back sums or findings only; no text
 is shuffled.
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gamefold.llm.vectors import SCHEMA, summed, vector_batch
-from gamefold.llm.words import mix, text_words
+from gamefold.llm.words import mix, sequences, text_words
 from gamefold.sources.tables import read_table
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -44,7 +45,7 @@ AT_ONCE = 1 << 20  # words of passages that are counted at once
 COPIED = 0.8  # share of an item in the common subsequence that makes a leak
 REWORDED = 0.5  # the same where the answer is found too
 ANSWERED = 0.8  # share of the answer's words that must be there
-LEAST_WORDS = 8
+LEAST_WORDS = 8  # shorter items turn up in part by chance, and count only as a whole
 ITEMS_AT_ONCE = 5000
 LEAKS_SCHEMA = "item_id bigint, similarity double, common_share double, answer_share double"
 
@@ -135,7 +136,7 @@ class LeakFinder:
     """Compares texts with some items; made on each executor."""
 
     def __init__(self, items: Items, space: np.ndarray) -> None:
-        self.items, self.space, self.scales, shortest = items, space, [], 0
+        self.items, self.space, self.scales, shortest = items, space, [], LEAST_WORDS - 1
         self.sizes = np.array([len(words) for words in items.words])
         # How many words of each item are in each slot, up to 255.
         self.counts = np.zeros((len(items.words), SLOTS + 1), np.uint8)
@@ -148,6 +149,24 @@ class LeakFinder:
                 vectors = np.stack([space[_slots(np.array(items.words[i], np.uint64))].sum(axis=0) for i in chosen])
                 self.scales.append((np.array(chosen), blocks, step, vectors / (np.linalg.norm(vectors, axis=1, keepdims=True) + 1e-30)))
 
+        # Items by the hash of their first words, for each number of words hashed.
+        self.openings: dict[int, dict[int, list[int]]] = {}
+        for i, words in enumerate(items.words):
+            size = min(len(words), LEAST_WORDS)
+            opening = int(sequences(np.array(words[:size], np.uint64), size)[0])
+            self.openings.setdefault(size, {}).setdefault(opening, []).append(i)
+
+    def copies(self, words: np.ndarray, firsts: np.ndarray) -> Iterator[tuple[int, int]]:
+        """(text, item) of all items that stand in a text word for word."""
+        for size, openings in self.openings.items():
+            runs = sequences(words, size)
+            for at in np.flatnonzero(np.isin(runs, np.array(list(openings), np.uint64))).tolist():
+                text = int(np.searchsorted(firsts, at, side="right")) - 1
+                for item in openings[int(runs[at])]:
+                    wanted = self.items.words[item]
+                    if words[at : min(at + len(wanted), firsts[text + 1])].tolist() == wanted:
+                        yield text, item
+
     def sharing(self, slots: np.ndarray, before: np.ndarray, items: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Whether the words from ``begins`` to ``ends`` can hold ``REWORDED`` of the item's words.
 
@@ -206,6 +225,8 @@ class LeakFinder:
         for row, words, firsts in text_words(column):
             if not len(words):
                 continue
+            for text, item in self.copies(words, firsts):
+                found[row + text, item] = (1.0, 1.0, 1.0)
             for text, item, start, end, cosine in self.candidates(words, firsts):
                 if found.get((row + text, item), (0, 0, 0))[1] >= COPIED:
                     continue
@@ -231,7 +252,7 @@ def _items(benchmark: DataFrame) -> Iterator[Items]:
             # The answer is what follows the last mark that ends a sentence inside the text.
             answer = re.split(r"(?<=[.?!:])\s+", (text or "").strip())[-1]
             _, words, firsts = next(text_words(pa.array([text, answer], pa.string())))
-            if firsts[1] >= LEAST_WORDS:
+            if firsts[1]:
                 items.ids.append(item_id)
                 items.words.append(words[: firsts[1]].tolist())
                 items.answers.append(sorted(set(words[firsts[1] :].tolist())))
@@ -242,7 +263,7 @@ def _items(benchmark: DataFrame) -> Iterator[Items]:
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per ``doc_id`` and ``item_id`` that leaked into it, with the scores that say so.
 
-    Items of fewer than ``LEAST_WORDS`` words are left out: they turn up by chance.
+    Items of fewer than ``LEAST_WORDS`` words count only where all their words stand together.
     Null texts hold nothing.  Repeated documents and items give repeated rows.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
