@@ -4,15 +4,18 @@ Three patterns find assigned passwords and keys, cloud access keys, and long hex
 strings.  Beyond them, a long string near a sensitive word is a candidate.  It is
 compressed with zstandard whose dictionary holds common identifiers and the text
 around the candidate: a name or a phrase costs few further bytes there, a random
-key costs about as many as it has characters, and is reported.
+key about as many as any random string of its length and alphabet, and is reported.
 """
 
 from __future__ import annotations
 
 import hashlib
+import random
 import re
+import string
 import sys
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 import zstandard
@@ -28,7 +31,18 @@ KINDS = ("assign", "access", "hex", "novel")
 SHORTEST = {"assign": 12, "access": 18, "hex": 16}
 AROUND = 400  # characters on either side that prime the dictionary
 NEAR = 48  # characters between a sensitive word and the end of its line of sight
-NOVELTY = 0.8  # further compressed bytes a character, from which a string is novel
+NOVELTY = 0.8  # share of a random string's compressed bytes, from which a string is novel
+LONGEST = 4096  # characters of the random strings; the cost of longer ones is in proportion
+# What random keys are written in, the smallest first.
+ALPHABETS = (
+    "0123456789abcdef",
+    "0123456789ABCDEF",
+    string.hexdigits,
+    string.digits + string.ascii_lowercase,
+    string.digits + string.ascii_uppercase,
+    string.digits + string.ascii_letters,
+    string.digits + string.ascii_letters + "+/",
+)
 
 # Names that code uses often; strings made of them are not secrets.
 IDENTIFIERS = (
@@ -55,12 +69,25 @@ def patterns() -> dict[str, re.Pattern]:
     }
 
 
-def novelty(text: str, start: int, end: int) -> float:
-    """Further compressed bytes a character of ``text[start:end]``, given what surrounds it."""
-    around = f"{IDENTIFIERS} {text[max(0, start - AROUND) : start]} {text[end : end + AROUND]}".encode()
-    primed = zstandard.ZstdCompressionDict(around, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+def further_bytes(value: str, around: str) -> int:
+    """Compressed bytes that ``value`` costs, given identifiers and the text around it."""
+    primed = zstandard.ZstdCompressionDict(f"{IDENTIFIERS} {around}".encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     compressor = zstandard.ZstdCompressor(level=6, dict_data=primed, write_content_size=False, write_checksum=False, write_dict_id=False)
-    return (len(compressor.compress(text[start:end].encode())) - len(compressor.compress(b""))) / (end - start)
+    return len(compressor.compress(value.encode())) - len(compressor.compress(b""))
+
+
+@lru_cache(maxsize=1 << 16)
+def random_bytes(alphabet: str, length: int) -> int:
+    """Compressed bytes that a random string costs."""
+    return further_bytes("".join(random.Random(length).choices(alphabet, k=length)), "")
+
+
+def novelty(text: str, start: int, end: int) -> float:
+    """Compressed bytes of ``text[start:end]``, given what surrounds it, as a share of a random string's."""
+    value, length = text[start:end], min(end - start, LONGEST)
+    alphabet = next((a for a in ALPHABETS if set(value) <= set(a)), ALPHABETS[-1])
+    cost = further_bytes(value, f"{text[max(0, start - AROUND) : start]} {text[end : end + AROUND]}")
+    return cost / (end - start) / (random_bytes(alphabet, length) / length)
 
 
 def find_spans(text: str, scans: dict[str, re.Pattern]) -> list[tuple[int, int, int]]:
