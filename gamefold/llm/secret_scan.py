@@ -83,11 +83,17 @@ def random_bytes(alphabet: str, length: int) -> int:
 
 
 def novelty(text: str, start: int, end: int) -> float:
-    """Compressed bytes of ``text[start:end]``, given what surrounds it, as a share of a random string's."""
+    """Compressed bytes of ``text[start:end]``, given what surrounds it, as a share of a random string's.
+
+    Other copies of the string don't count as surroundings: a key that is named twice is no less random.
+    """
     value, length = text[start:end], min(end - start, LONGEST)
+    size, blank = end - start, " " * (end - start)
+    # A copy may begin or end up to its size beyond the surroundings.
+    before = text[max(0, start - AROUND - size) : start].replace(value, blank)[-AROUND:]
+    after = text[end : end + AROUND + size].replace(value, blank)[:AROUND]
     alphabet = next((a for a in ALPHABETS if set(value) <= set(a)), ALPHABETS[-1])
-    cost = further_bytes(value, f"{text[max(0, start - AROUND) : start]} {text[end : end + AROUND]}")
-    return cost / (end - start) / (random_bytes(alphabet, length) / length)
+    return further_bytes(value, f"{before} {after}") / size / (random_bytes(alphabet, length) / length)
 
 
 def find_spans(text: str, scans: dict[str, re.Pattern]) -> list[tuple[int, int, int]]:
