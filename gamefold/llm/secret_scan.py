@@ -1,7 +1,8 @@
 """Find secrets in texts: known patterns, and strings that don't compress.
 
 Three patterns find assigned passwords and keys, cloud access keys, and long hex
-strings.  Beyond them, a long string near a sensitive word is a candidate.  It is
+strings.  Beyond them, a long string on either side of a sensitive word is a candidate,
+and so are the long strings next to it, up to the neighbouring lines.  Each is
 compressed with zstandard whose dictionary holds common identifiers and the text
 around the candidate: a name or a phrase costs few further bytes there, a random
 key about as many as any random string of its length and alphabet, and is reported.
@@ -14,8 +15,10 @@ import random
 import re
 import string
 import sys
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
 
 import pyarrow as pa
 import zstandard
@@ -28,9 +31,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 KINDS = ("assign", "access", "hex", "novel")
 # Shortest match of each pattern; for assign, of the assigned value.
-SHORTEST = {"assign": 12, "access": 18, "hex": 16}
+SHORTEST = {"assign": 12, "access": 18, "hex": 16, "novel": 20}
 AROUND = 400  # characters on either side that prime the dictionary
-NEAR = 48  # characters between a sensitive word and the end of its line of sight
+NEAR = 48  # most characters between a sensitive word and a candidate, or between two candidates
 NOVELTY = 0.8  # share of a random string's compressed bytes, from which a string is novel
 LONGEST = 4096  # characters of the random strings; the cost of longer ones is in proportion
 # What random keys are written in, the smallest first.
@@ -65,7 +68,7 @@ def patterns() -> dict[str, re.Pattern]:
         "access": re.compile(r"AKIA[A-Z0-9]+"),
         "hex": re.compile(r"[0-9a-f]{16,}"),
         "sensitive": re.compile(r"key|auth|credential|private|secret|token|passw|signature|bearer", re.IGNORECASE | re.ASCII),
-        "string": re.compile(r"[A-Za-z0-9+/_=-]{20,}"),
+        "string": re.compile(r"[A-Za-z0-9+/_-]{20,}=*"),
     }
 
 
@@ -96,6 +99,33 @@ def novelty(text: str, start: int, end: int) -> float:
     return further_bytes(value, f"{before} {after}") / size / (random_bytes(alphabet, length) / length)
 
 
+def candidates(text: str, scans: dict[str, re.Pattern]) -> Iterator[list[tuple[int, int]]]:
+    """Long strings near sensitive words, each as the spans to try: the whole, then what sensitive words in it leave."""
+    words = [word.span() for word in scans["sensitive"].finditer(text)]
+    if not words:
+        return
+    ends, group, sensitive = [end for _, end in words], [], False
+    for start, end in [*(m.span() for m in scans["string"].finditer(text)), (len(text) + NEAR + 1,) * 2]:
+        if group and (start - group[-1][-1] > NEAR or text.count("\n", group[-1][-1], start) > 1):
+            if sensitive:
+                yield from (_pieces(span, words, ends) for span in group)
+            group, sensitive = [], False
+        group.append((start, end))
+        word = bisect_left(ends, start - NEAR)
+        sensitive = sensitive or word < len(words) and words[word][0] <= end + NEAR
+
+
+def _pieces(span: tuple[int, int], words: list[tuple[int, int]], ends: list[int]) -> list[tuple[int, int]]:
+    """A span, and its long parts between the sensitive words inside."""
+    (at, end), parts, word = span, [], bisect_right(ends, span[0])
+    while word < len(words) and words[word][0] < end:
+        parts.append((at, words[word][0]))
+        at, word = words[word][1], word + 1
+    if parts:
+        parts.append((at, end))
+    return [span, *((a, b) for a, b in parts if b - a >= SHORTEST["novel"])]
+
+
 def find_spans(text: str, scans: dict[str, re.Pattern]) -> list[tuple[int, int, int]]:
     """(start, kind, end) of all secrets, in order; positions are code points."""
     found = []
@@ -104,15 +134,17 @@ def find_spans(text: str, scans: dict[str, re.Pattern]) -> list[tuple[int, int,
     if "AKIA" in text:
         found += [(m.start(), 1, m.end()) for m in scans["access"].finditer(text) if m.end() - m.start() >= SHORTEST["access"]]
     found += [(m.start(), 2, m.end()) for m in scans["hex"].finditer(text)]
-    known, tried = list(found), -1
-    for word in scans["sensitive"].finditer(text):
-        for seen in scans["string"].finditer(text, max(word.end(), tried), word.end() + NEAR + 20):
-            start, end = scans["string"].match(text, seen.start()).span()
-            tried = end
+    found.sort()
+    starts, reached = [start for start, _, _ in found], [0, *accumulate((end for _, _, end in found), max)]
+    for spans in candidates(text, scans):
+        for start, end in spans:
             value = text[start:end]
             mixed = any(map(str.isdigit, value)) and any(map(str.isalpha, value))
-            if mixed and not any(a < end and start < b for a, _, b in known) and novelty(text, start, end) >= NOVELTY:
+            known = reached[bisect_left(starts, end)] > start
+            if mixed and not known and novelty(text, start, end) >= NOVELTY:
                 found.append((start, 3, end))
+                if (start, end) == spans[0]:
+                    break  # the whole string, so its parts need no look
     return sorted(found)
 
 
