@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from gamefold.llm.scratch import Scratch
 from gamefold.llm.words import text_bytes
@@ -36,14 +37,17 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         data, ends = text_bytes(batch.column("text"))
         found = [hashlib.sha256(lower[data[a:b]]).digest() for a, b in zip(ends[:-1], ends[1:])]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.binary())], names=["doc_id", "digest"])
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.binary())], names=[*batch.schema.names, "digest"])
+
+
+def with_digests(docs: DataFrame) -> DataFrame:
+    """The documents with the SHA-256 of their lower-cased text as the last column, ``digest``."""
+    return docs.mapInArrow(_digests, StructType([*docs.schema.fields, StructField("digest", BinaryType())]))
 
 
 def text_digests(docs: DataFrame) -> DataFrame:
     """``doc_id`` and the SHA-256 ``digest`` of each document's lower-cased text."""
-    return docs.select("doc_id", "text").mapInArrow(
-        _digests, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, digest binary"
-    )
+    return with_digests(docs.select("doc_id", "text")).select("doc_id", "digest")
 
 
 class DigestIndex:
@@ -106,10 +110,12 @@ def exact_groups(spark: SparkSession, docs: DataFrame) -> DataFrame:
 def drop_exact_copies(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """The documents without copies: of equal texts the largest ``doc_id`` stays, once.
 
-    An id that stands on several rows stays as one row; rows without an id are left out.
+    Every text stays on one row, also one without an id or with an id that other texts have.
     """
-    kept = exact_groups(spark, docs).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"] == kept["kept_id"], "left_semi").dropDuplicates(["doc_id"])
+    row = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
+    kept = exact_groups(spark, docs).where("kept").select(F.concat("text_sha256", row).alias("kept_copy")).distinct()
+    copies = with_digests(docs).withColumn("digest", F.concat(F.lower(F.hex("digest")), row))
+    return copies.join(kept, F.col("digest") == F.col("kept_copy"), "left_semi").dropDuplicates(["digest"]).drop("digest")
 
 
 def document_exact_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -542,10 +542,12 @@ def link_near_copies(spark: SparkSession, docs: DataFrame, size: int = 5, percen
 def drop_near_copies(spark: SparkSession, docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """The documents with one of each linked group: that with the smallest id.
 
-    Texts without words all stay; rows without an id are left out.
+    Texts without words all stay.  Rows without an id count as the last of their group.
     """
-    kept = link_near_copies(spark, docs, size, percent).where("doc_id = component_id").select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, docs["doc_id"] == kept["kept_id"], "left_semi")
+    own = F.coalesce("doc_id", F.lit(1 << 62) + F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)))
+    linked = link_near_copies(spark, docs.withColumn("doc_id", own), size, percent)
+    kept = linked.where("doc_id = component_id").select(F.col("doc_id").alias("kept_id"))
+    return docs.join(kept, own == kept["kept_id"], "left_semi")
 
 
 def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:
