@@ -18,7 +18,7 @@ from gamefold.sources.tables import read_table
 
 
 def with_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that are mostly in one language; those without letters or a main language go."""
+    """Documents in one or more languages; those without letters go."""
     return drop_unlabelled(spark, docs)
 
 

@@ -288,8 +288,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return labels.select("doc_id", held_out(labels).alias("held_out"), "lang_pred", "score", "spans")
 
 
-def drop_unlabelled(spark: SparkSession, docs: DataFrame, least_score: float = 0.5) -> DataFrame:
-    """The documents with a main language: one that has at least ``least_score`` of the letters.
+def drop_unlabelled(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents that have a language, or several.
 
     The model learns from the rows that have a ``lang``; without any, all rows stay.
     """
@@ -299,8 +299,7 @@ def drop_unlabelled(spark: SparkSession, docs: DataFrame, least_score: float = 0
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names, scores, _ = _labelled(batch.column("text"), model, SWITCH_PENALTY)
-            kept = [name != UNKNOWN and score >= least_score for name, score in zip(names.to_pylist(), scores.to_pylist())]
-            yield batch.filter(pa.array(kept, pa.bool_()))
+            names, _, _ = _labelled(batch.column("text"), model, SWITCH_PENALTY)
+            yield batch.filter(pa.array([name != UNKNOWN for name in names.to_pylist()], pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)
