@@ -251,11 +251,11 @@ def _items(benchmark: DataFrame) -> Iterator[Items]:
         for item_id, text in rows:
             # The answer is what follows the last mark that ends a sentence inside the text.
             answer = re.split(r"(?<=[.?!:])\s+", (text or "").strip())[-1]
-            _, words, firsts = next(text_words(pa.array([text, answer], pa.string())))
-            if firsts[1]:
+            words, answer_words = (next(text_words(pa.array([x], pa.string())))[1].tolist() for x in (text, answer))
+            if words:
                 items.ids.append(item_id)
-                items.words.append(words[: firsts[1]].tolist())
-                items.answers.append(sorted(set(words[firsts[1] :].tolist())))
+                items.words.append(words)
+                items.answers.append(sorted(set(answer_words or words)))
         if items.ids:
             yield items
 

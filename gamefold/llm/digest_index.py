@@ -28,21 +28,19 @@ from gamefold.sources.tables import read_table
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-BUCKETS = 64
 
+def with_digests(docs: DataFrame, name: str = "digest") -> DataFrame:
+    """The documents with the SHA-256 of their lower-cased text as a last column."""
 
-def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    lower = np.arange(256, dtype=np.uint8)
-    lower[65:91] += 32
-    for batch in batches:
-        data, ends = text_bytes(batch.column("text"))
-        found = [hashlib.sha256(lower[data[a:b]]).digest() for a, b in zip(ends[:-1], ends[1:])]
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.binary())], names=[*batch.schema.names, "digest"])
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lower = np.arange(256, dtype=np.uint8)
+        lower[65:91] += 32
+        for batch in batches:
+            data, ends = text_bytes(batch.column("text"))
+            found = [hashlib.sha256(lower[data[a:b]]).digest() for a, b in zip(ends[:-1], ends[1:])]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.binary())], names=[*batch.schema.names, name])
 
-
-def with_digests(docs: DataFrame) -> DataFrame:
-    """The documents with the SHA-256 of their lower-cased text as the last column, ``digest``."""
-    return docs.mapInArrow(_digests, StructType([*docs.schema.fields, StructField("digest", BinaryType())]))
+    return docs.mapInArrow(digests, StructType([*docs.schema.fields, StructField(name, BinaryType())]))
 
 
 def text_digests(docs: DataFrame) -> DataFrame:
@@ -54,10 +52,11 @@ class DigestIndex:
     """Digests of all texts taken in so far, kept in the folder ``path``.
 
     Opening the same folder again, in this session or a later one, goes on with
-    what it holds.  The number of buckets is fixed when the index is made.
+    what it holds.  The number of buckets is fixed when the index is made: choose it for
+    the size that the index will grow to.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = BUCKETS) -> None:
+    def __init__(self, spark: SparkSession, path: str, buckets: int) -> None:
         self.spark = spark
         self.table = f"digest_index_{uuid.uuid4().hex}"
         spark.sql(
@@ -79,6 +78,10 @@ class DigestIndex:
         unseen.select("digest", "keep_id").write.insertInto(self.table)
         self.spark.catalog.refreshTable(self.table)
 
+    def close(self) -> None:
+        """Take the index out of the session's catalog; its folder stays."""
+        self.spark.sql(f"DROP TABLE {self.table}")
+
 
 def exact_groups(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """Group documents by equal text, using a digest index made for this run.
@@ -91,13 +94,14 @@ def exact_groups(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """
     scratch = Scratch(spark, "exact-groups")
     digests = scratch.keep(text_digests(docs))
-    index = DigestIndex(spark, f"{shared_dir(spark)}/gamefold/digest-index/{uuid.uuid4().hex}")
-    middle = digests.agg((F.min("doc_id") + F.max("doc_id")) / 2).first()[0] or 0
+    index = DigestIndex(spark, f"{shared_dir(spark)}/gamefold/digest-index/{uuid.uuid4().hex}", int(spark.conf.get("spark.sql.shuffle.partitions")))
+    middle = digests.agg(F.min("doc_id") / 2 + F.max("doc_id") / 2).first()[0] or 0
     newer = F.coalesce(F.col("doc_id") >= F.lit(middle), F.lit(False))
     index.add(digests.where(newer))
     index.add(digests.where(~newer))
     sizes = digests.groupBy("digest").agg(F.count(F.lit(1)).alias("group_size"))
     groups = scratch.keep(sizes.join(index.rows(), "digest"))
+    index.close()
     return digests.join(groups, "digest").select(
         "doc_id",
         "keep_id",
@@ -112,10 +116,12 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
     Every text stays on one row, also one without an id or with an id that other texts have.
     """
+    longest = max(docs.columns, key=len)
+    own, kept_copy = f"{longest}_digest", f"{longest}_kept"  # names that no column has
     row = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
-    kept = exact_groups(spark, docs).where("kept").select(F.concat("text_sha256", row).alias("kept_copy")).distinct()
-    copies = with_digests(docs).withColumn("digest", F.concat(F.lower(F.hex("digest")), row))
-    return copies.join(kept, F.col("digest") == F.col("kept_copy"), "left_semi").dropDuplicates(["digest"]).drop("digest")
+    kept = exact_groups(spark, docs).where("kept").select(F.concat("text_sha256", row).alias(kept_copy)).distinct()
+    copies = with_digests(docs, own).withColumn(own, F.concat(F.lower(F.hex(own)), row))
+    return copies.join(kept, F.col(own) == F.col(kept_copy), "left_semi").dropDuplicates([own]).drop(own)
 
 
 def document_exact_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,16 +2,13 @@
 
 Two sets that reach the Jaccard threshold differ in few shingles.  If all possible
 shingles are dealt into more segments than that, the sets agree in at least one
-segment.  So documents of similar size are indexed by what they have in each segment.  Where a band of sizes holds so many documents that such parts would often
-agree by chance, some segments are made twice as large and indexed with every
+segment.  So documents of similar size are indexed by what they have in each segment.
+Where a band of sizes holds so many documents that such parts would often agree
+by chance, some segments are made twice as large and indexed with every
 shingle left out once as well, which finds parts that differ in one; how many is
 chosen by the expected cost.
 
-Documents that agree in a segment are put under one of them, the leader.  A few are
-compared with each other, first by a sketch that tells most apart; many only with the leader.  Those that may still be alike without the leader's help share
-some of their differences from it, so they are grouped anew by those, until no
-group is left.  The links found this way connect exactly the documents that all
-pairs would connect.
+Documents that agree in a segment are then compared by what their texts hold.
 """
 
 from __future__ import annotations
@@ -26,44 +23,28 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gamefold.llm.components import components
+from gamefold.llm.exact_links import link_alike, smallest_connected
+from gamefold.llm.key_index import CHUNK, PACKED, groups_by_key, packed_keys
 from gamefold.llm.scratch import Scratch
+from gamefold.llm.shingles import fingerprint, sketch, text_sets
 from gamefold.llm.vectors import summed, vector_batch
-from gamefold.llm.words import mix, sequences, text_words
+from gamefold.llm.words import mix
 from gamefold.sources.tables import read_table
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-CHUNK = 1 << 20  # keys that a task sorts at once
-HEAVY = 64  # times a key may occur in a chunk before its documents are grouped by Spark
 PAIR_COST = 50.0  # of comparing two documents, in keys written
 RARE = 0.8  # usual share of shingles that are not frequent
 COMMON = 1e-4  # odds that shingles of two unrelated texts are the same
-FEW = 256  # documents that one task compares with each other, if
-FEW_SHINGLES = 2_000_000  # they have no more shingles than this
-SAMPLE = 15  # members of a group that show what its leader has of its own
 SLOTS = 1 << 18  # counters that find frequent shingles
 GROWTH = 1.5  # of sizes from one band to the next
 
 
-def text_sets(column: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Row and sorted distinct shingles of every text that has words."""
-    for row, words, firsts in text_words(column):
-        for k in range(len(firsts) - 1):
-            if firsts[k + 1] > firsts[k]:
-                yield row + k, np.unique(sequences(words[firsts[k] : firsts[k + 1]], size))
-
-
-def fingerprint(shingles: np.ndarray) -> int:
-    """A number that stands for a set; different sets share one with odds of 1 in 2**64."""
-    return int(mix(np.array([np.sum(mix(shingles), dtype=np.uint64) + np.uint64(len(shingles))]))[0].astype(np.int64))
-
-
 def bands(largest: int, percent: int) -> list[tuple[int, int, int]]:
     """(smallest size, end, most differences) of the bands of sizes.
 
-    The band's smaller documents are looked for among its own and, for those near its
-    end, among the next band's.
+    A band's documents are looked for among its own and among those of larger bands that
+    the threshold can reach.
     """
     found, low = [], 1
     while low <= largest:
@@ -113,56 +94,6 @@ def segment_keys(shingles: np.ndarray, band: int, segments: int, double: int, sp
     return mix(np.concatenate([parts[~empty] if empty.sum() <= spare else parts, without]))
 
 
-def sketch(shingles: np.ndarray) -> bytes:
-    """One bit for each shingle, in as many bits as twice the set's size or more."""
-    width = 1 << max(6, (2 * len(shingles) - 1).bit_length())
-    bits = np.zeros(width, bool)
-    bits[((shingles >> np.uint64(20)) & np.uint64(width - 1)).astype(np.int64)] = True
-    return np.packbits(bits, bitorder="little").tobytes()
-
-
-def plausible(sketches: list[bytes], sizes: np.ndarray, percent: int) -> np.ndarray:
-    """Which sets may be alike another one: each bit that differs is a shingle that differs."""
-    width = min(map(len, sketches)) // 8
-    bits = np.stack([np.bitwise_or.reduce(np.frombuffer(x, np.uint64).reshape(-1, width), axis=0) for x in sketches])
-    found = np.zeros(len(sizes), bool)
-    for k in range(len(sizes) - 1):
-        apart = np.bitwise_count(bits[k + 1 :] ^ bits[k]).sum(axis=1, dtype=np.int64)
-        near = apart * (100 + percent) <= (sizes[k + 1 :] + sizes[k]) * (100 - percent)
-        found[k + 1 :] |= near
-        found[k] |= near.any()
-    return found
-
-
-def _live(percent: int):
-    """The rows of each leader's documents that may be alike another of them."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        leader, members, sketches, sizes = None, [], [], []
-
-        def kept() -> list[tuple[int, int]]:
-            if len(members) < 2:
-                return []
-            return [(leader, members[k]) for k in np.flatnonzero(plausible(sketches, np.array(sizes), percent))]
-
-        def batch_of(rows: list[tuple[int, int]]) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array([x[k] for x in rows], pa.int64()) for k in (0, 1)], names=["leader", "member"])
-
-        for batch in batches:
-            found = []
-            for row in batch.to_pylist():
-                if row["leader"] != leader:
-                    found += kept()
-                    leader, members, sketches, sizes = row["leader"], [], [], []
-                members.append(row["member"])
-                sketches.append(row["sketch"])
-                sizes.append(row["n_shingles"])
-            yield batch_of(found)
-        yield batch_of(kept())
-
-    return run
-
-
 def _slots(shingles: np.ndarray) -> np.ndarray:
     return (shingles & np.uint64(SLOTS - 1)).astype(np.int64)
 
@@ -198,276 +129,19 @@ def frequent_slots(described: DataFrame) -> np.ndarray:
     return totals > totals.mean() + 5 * math.sqrt(totals.mean()) + 10
 
 
-def _packed(part: int, keys: np.ndarray, marks: np.ndarray, hot: np.ndarray) -> tuple:
-    names, owners = np.unique(marks, return_inverse=True)
-    return part, keys.tobytes(), names.tobytes(), owners.astype(np.uint16 if len(names) <= 1 << 16 else np.uint32).tobytes(), hot.tobytes()
-
-
-def _unpacked(table: pa.Table, kind: type) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Keys, marks and hot keys of the packed rows."""
-    keys, marks, hot = [], [], []
-    for row in table.select(["keys", "marks", "owners", "hot"]).to_pylist():
-        keys.append(np.frombuffer(row["keys"], kind))
-        width = len(row["owners"]) // max(len(keys[-1]), 1)
-        marks.append(np.frombuffer(row["marks"], np.int64)[np.frombuffer(row["owners"], np.uint32 if width == 4 else np.uint16)])
-        hot.append(np.frombuffer(row["hot"], np.uint32))
-    return np.concatenate(keys), np.concatenate(marks), np.concatenate(hot)
-
-
 def _index(size: int, percent: int, plan: list[tuple[int, int, int, int, int]], parts: int, frequent: np.ndarray):
-    """Keys of all documents, packed into rows by the part of the index they belong to.
-
-    ``plan``: per band its smallest size, end and allocation.  A key that
-    is frequent within a chunk goes to parts of its own, above ``parts``, and is only
-    announced where it belongs.
-    """
+    """Keys of all documents.  ``plan``: per band its smallest size, end and allocation."""
     lows = [low for low, *_ in plan]
 
-    def pack(keys: list[np.ndarray], marks: list[int]) -> Iterator[tuple]:
-        owners = np.repeat(np.array(marks, np.int64), [len(k) for k in keys])
-        joined = np.concatenate(keys)
-        order = np.argsort(joined)
-        joined, owners = joined[order], owners[order]
-        part = ((joined >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
-        new = np.append(True, joined[1:] != joined[:-1])
-        heavy = (np.diff(np.append(np.flatnonzero(new), len(joined))) > HEAVY)[np.cumsum(new) - 1]
-        short = joined.astype(np.uint32)
-        cuts = np.searchsorted(part, np.arange(parts + 1))
-        for p in range(parts):
-            here = slice(cuts[p], cuts[p + 1])
-            light = ~heavy[here]
-            if cuts[p + 1] > cuts[p]:
-                yield _packed(p, short[here][light], owners[here][light], short[here][heavy[here] & new[here]])
-        if heavy.any():
-            groups = (part[heavy] << 32) | short[heavy].astype(np.int64)
-            for at in range(0, len(groups), CHUNK // 16):
-                yield _packed(parts + int(groups[at] % parts), groups[at : at + CHUNK // 16], owners[heavy][at : at + CHUNK // 16], short[:0])
-
-    def batch_of(rows: Iterator[tuple]) -> pa.RecordBatch:
-        part, *binary = zip(*rows)
-        return pa.RecordBatch.from_arrays([pa.array(part, pa.int32()), *(pa.array(c, pa.binary()) for c in binary)], names=["part", "keys", "marks", "owners", "hot"])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, marks, seen, total = [], [], set(), 0
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
         for batch in batches:
             for _, shingles in text_sets(batch.column("text"), size):
-                mark, n = fingerprint(shingles), len(shingles)
-                if mark in seen:
-                    continue
-                seen.add(mark)
-                band = int(np.searchsorted(lows, n, side="right")) - 1
-                for b in (band, band - 1) if band and n * percent <= 100 * (lows[band] - 1) else (band,):
-                    if plan[b][2] > 1:
-                        keys.append(segment_keys(shingles, b, *plan[b][2:], frequent))
-                        marks.append(mark)
-                        total += len(keys[-1])
-                if total >= CHUNK:
-                    yield batch_of(pack(keys, marks))
-                    keys, marks, seen, total = [], [], set(), 0
-        if keys:
-            yield batch_of(pack(keys, marks))
-
-    return run
-
-
-def _candidates(parts: int):
-    """Leader and members of each key of one part; of frequent keys, only who has them."""
-
-    def run(table: pa.Table) -> pa.Table:
-        part = table.column("part")[0].as_py()
-        keys, marks, announced = _unpacked(table, np.int64 if part >= parts else np.uint32)
-        none = np.empty(0, np.int64)
-        if part >= parts:
-            groups, leaders, members, many = keys, none, marks, none
-        else:
-            order = np.lexsort((marks, keys))
-            keys, marks = keys[order], marks[order]
-            fresh = np.append(True, (keys[1:] != keys[:-1]) | (marks[1:] != marks[:-1]))[: len(keys)]
-            keys, marks = keys[fresh], marks[fresh]
-            hot = np.isin(keys, announced)
-            groups, hot_marks = (part << 32) | keys[hot].astype(np.int64), marks[hot]
-            keys, marks = keys[~hot], marks[~hot]
-            first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
-            sizes = np.diff(np.append(first, len(keys)))
-            others = np.ones(len(keys), bool)
-            others[first] = False
-            pairs = np.stack([np.repeat(marks[first], sizes)[others], marks[others], np.repeat(sizes > 2, sizes)[others].astype(np.int64)])
-            pairs = np.unique(pairs, axis=1) if pairs.shape[1] else pairs
-            leaders, members, many = pairs[0], np.concatenate([hot_marks, pairs[1]]), pairs[2]
-        blank, pad = np.zeros(len(groups), np.int64), np.zeros(len(leaders), np.int64)
-        is_pair = np.append(blank, pad + 1).astype(bool)
-        return pa.table(
-            {
-                "group": pa.array(np.append(groups, pad), mask=is_pair),
-                "leader": pa.array(np.append(blank, leaders), mask=~is_pair),
-                "member": pa.array(members),
-                "many": pa.array(np.append(blank, many).astype(bool)),
-            }
-        )
-
-    return run
+                n = len(shingles)
+                smallest, own = (int(np.searchsorted(lows, x, side="right")) - 1 for x in (-(-n * percent // 100), n))
+                found = [segment_keys(shingles, b, *plan[b][2:], frequent) for b in range(max(smallest, 0), own + 1) if plan[b][2] > 1]
+                yield fingerprint(shingles), np.concatenate(found) if found else np.empty(0, np.uint64)
 
-
-def _compare(size: int, percent: int):
-    """Whether each member is alike its leader, and the differences it may share with others."""
-
-    def differences(leader: int, a: np.ndarray, b: np.ndarray, where: np.ndarray, hit: np.ndarray, linked: bool, usual: np.ndarray) -> tuple[np.ndarray, int, int]:
-        left = np.ones(len(a), bool)
-        left[where[hit]] = False
-        apart = np.concatenate([b[~hit], a[left]])
-        own = len(apart)
-        if len(usual):  # any order serves that all members have in common; rare differences first make small groups
-            late = usual[np.minimum(np.searchsorted(usual, apart), len(usual) - 1)] == apart
-            apart, own = np.concatenate([apart[~late], apart[late]]), own - int(late.sum())
-        most = len(b) * (100 - percent) // percent
-        if linked:
-            least = (len(apart) * (100 + percent) + (len(a) - len(b)) * (100 - percent)) // (2 * (100 + percent))
-            n = early = len(apart) - least
-        else:
-            n, early = most + 1, most // 2 + 1
-        return mix(apart[:n] + mix(np.array([leader], np.int64).view(np.uint64))).view(np.int64), min(early, len(apart)), own
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            leaders, members = (batch.column(c).to_numpy() for c in ("leader", "member"))
-            many, usual = batch.column("many").to_pylist(), batch.column("usual")
-            known: dict[int, np.ndarray] = {}
-            rows = np.flatnonzero(np.append(True, leaders[1:] != leaders[:-1])) if len(leaders) else np.empty(0, int)
-            for k, shingles in text_sets(batch.column("leader_text").take(pa.array(rows)), size):
-                if fingerprint(shingles) == leaders[rows[k]]:
-                    known[int(leaders[rows[k]])] = shingles
-            out: list[tuple] = []
-            for k, b in text_sets(batch.column("member_text"), size):
-                a = known.get(int(leaders[k]))
-                if a is None or fingerprint(b) != members[k]:
-                    continue  # another text under the same id
-                where = np.minimum(np.searchsorted(a, b), len(a) - 1)
-                hit = a[where] == b
-                both = int(hit.sum())
-                linked = 100 * both >= percent * (len(a) + len(b) - both)
-                keys, early, own = [], 0, 0
-                if many[k]:
-                    rest = np.frombuffer(usual[k].as_buffer(), np.uint64) if usual[k].is_valid else a[:0]
-                    keys, early, own = differences(int(leaders[k]), a, b, where, hit, linked, rest)
-                out.append((int(leaders[k]), int(members[k]), linked, keys, early, own))
-            columns = list(zip(*out)) or [[]] * 6
-            kinds = (pa.int64(), pa.int64(), pa.bool_(), pa.list_(pa.int64()), pa.int32(), pa.int32())
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], names=["leader", "member", "linked", "groups", "early", "own"])
-
-    return run
-
-
-def alike(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links that connect the same sets as all links among them do."""
-    values, inverse, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    owner, sizes = np.repeat(np.arange(len(sets)), [len(x) for x in sets]), np.array([len(x) for x in sets])
-    shared = counts[inverse] > 1
-    column = (np.cumsum(counts > 1) - 1)[inverse[shared]]
-    owner, both = owner[shared], np.zeros((len(sets), len(sets)))
-    for at in range(0, int((counts > 1).sum()), 4096):
-        here = (column >= at) & (column < at + 4096)
-        has = np.zeros((len(sets), 4096), np.float32)
-        has[owner[here], column[here] - at] = 1
-        both += has @ has.T
-    linked = 100 * both >= percent * (sizes[:, None] + sizes - both)
-    links, waiting = [], set(range(len(sets)))
-    while waiting:
-        reached = [waiting.pop()]
-        for one in reached:
-            for other in [x for x in np.flatnonzero(linked[one]).tolist() if x in waiting]:
-                waiting.remove(other)
-                reached.append(other)
-                links.append((one, other))
-    return links
-
-
-def _compare_all(size: int, percent: int):
-    """Links within each leader's documents, whose rows come one after another."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        leader, names, sets = None, [], []
-        for batch in batches:
-            found, leaders, members = [], batch.column("leader").to_pylist(), batch.column("member").to_pylist()
-            for k, shingles in text_sets(batch.column("text"), size):
-                if leaders[k] != leader:
-                    found += [(names[a], names[b]) for a, b in alike(sets, percent)] if len(sets) > 1 else []
-                    leader, names, sets = leaders[k], [], []
-                if fingerprint(shingles) == members[k]:  # else another text under the same id
-                    names.append(members[k])
-                    sets.append(shingles)
-            yield linked(found)
-        if len(sets) > 1:
-            yield linked([(names[a], names[b]) for a, b in alike(sets, percent)])
-
-    def linked(found: list[tuple[int, int]]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], names=["leader", "member"])
-
-    return run
-
-
-def _usual(size: int):
-    """What sets each leader apart from most of some members, one row per leader.
-
-    Reads the rows of a leader one after another.
-    """
-
-    def summary(leader: int, own: np.ndarray, others: list[np.ndarray]) -> tuple[int, bytes]:
-        values, counts = np.unique(np.concatenate([own, *others]), return_counts=True)
-        has = np.isin(values, own, assume_unique=True)
-        return leader, values[(counts - has > len(others) / 2) != has].tobytes()
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        leader, own, others = None, np.empty(0, np.uint64), []
-        for batch in batches:
-            out, leaders, members = [], batch.column("leader").to_pylist(), batch.column("member").to_pylist()
-            for k, shingles in text_sets(batch.column("text"), size):
-                if leaders[k] != leader:
-                    if others:
-                        out.append(summary(leader, own, others))
-                    leader, own, others = leaders[k], own[:0], []
-                if members[k] == leader:
-                    own = shingles
-                else:
-                    others.append(shingles)
-            yield pa.RecordBatch.from_arrays([pa.array([x[0] for x in out], pa.int64()), pa.array([x[1] for x in out], pa.binary())], names=["led", "usual"])
-        if others:
-            yield pa.RecordBatch.from_arrays([pa.array([leader], pa.int64()), pa.array([summary(leader, own, others)[1]], pa.binary())], names=["led", "usual"])
-
-    return run
-
-
-def _usual_differences(pairs: DataFrame, source: DataFrame, size: int) -> DataFrame:
-    """``usual`` differences of each leader of larger groups, from up to ``SAMPLE`` members each.
-
-    They only decide in which order differences are looked at, never which pairs are found.
-    """
-    large = pairs.where("many")
-    some = large.groupBy("leader", F.pmod(F.xxhash64("member"), F.lit(SAMPLE))).agg(F.min("member").alias("member")).select("leader", "member")
-    some = some.union(large.select("leader", F.col("leader").alias("member")).distinct())
-    texts = some.join(source, F.col("member") == F.col("mark")).select("leader", "member", "text")
-    return texts.repartition("leader").sortWithinPartitions("leader").mapInArrow(_usual(size), "led bigint, usual binary")
-
-
-def _led(groups: DataFrame) -> DataFrame:
-    """Pairs of each group's leader and its other members.
-
-    A group needs a document that isn't linked with the last leader (``open``), and one
-    that has the group's difference among its first ones (``early``).  Its new leader is the
-    one with the fewest differences of its ``own``, which is likely to be alike to most.
-    """
-    leaders = groups.groupBy("group").agg(
-        F.min(F.struct("own", "member"))["member"].alias("leader"), F.max("open").alias("any_open"), F.max("early").alias("any_early"), F.count(F.lit(1)).alias("n")
-    )
-    leaders = leaders.where("n > 1 and any_open and any_early").select(F.col("group").alias("of"), "leader", (F.col("n") > 2).alias("many"))
-    return groups.join(leaders, F.col("group") == F.col("of")).where("member <> leader").select("leader", "member", "many")
-
-
-def _sources(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
-    """One text for each set that ``pairs`` names."""
-    named = pairs.select(F.col("leader").alias("named")).union(pairs.select("member")).distinct()
-    chosen = sets.groupBy("mark").agg(F.min("doc_id").alias("of"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"))
-    chosen = chosen.join(named, F.col("mark") == F.col("named")).drop("named")
-    return docs.select("doc_id", "text").join(chosen, F.col("doc_id") == F.col("of")).select("mark", "n_shingles", "sketch", "text")
+    return lambda batches: packed_keys(keys(batches), parts)
 
 
 def link_near_copies(spark: SparkSession, docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -496,47 +170,9 @@ def link_near_copies(spark: SparkSession, docs: DataFrame, size: int = 5, percen
     keys = sum(total for _, _, total in held.values()) * 2 * (100 - percent) / percent
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(keys / CHUNK))
 
-    packed = texts.mapInArrow(_index(size, percent, plan, parts, frequent_slots(described)), "part int, keys binary, marks binary, owners binary, hot binary")
-    found = scratch.keep(packed.groupBy("part").applyInArrow(_candidates(parts), "group bigint, leader bigint, member bigint, many boolean"))
-    hot = found.where("group is not null").select("group", "member").distinct().withColumns({"open": F.lit(True), "early": F.lit(True), "own": F.lit(0)})
-    pairs = found.where("group is null").select("leader", "member", "many").union(_led(hot))
-    pairs = scratch.keep(pairs.groupBy("leader", "member").agg(F.max("many").alias("many")))
-    source = scratch.keep(_sources(docs, sets, pairs))
-    links = []
-    while pairs.limit(1).count():
-        weights = pairs.join(source.select(F.col("mark").alias("m"), "n_shingles"), F.col("member") == F.col("m"))
-        weights = weights.groupBy("leader").agg(F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("weight"))
-        few = scratch.keep(weights.select(F.col("leader").alias("by"), ((F.col("n") < FEW) & (F.col("weight") <= FEW_SHINGLES)).alias("few")))
-        placed = pairs.join(few, F.col("leader") == F.col("by"))
-        small = placed.where("few").select("leader", "member").union(few.where("few").select("by", F.col("by").alias("member")))
-        sketched = small.join(source, F.col("member") == F.col("mark")).select("leader", "member", "n_shingles", "sketch")
-        live = sketched.repartition("leader").sortWithinPartitions("leader").mapInArrow(_live(percent), "leader bigint, member bigint")
-        texts = live.join(source, F.col("member") == F.col("mark")).select("leader", "member", "text")
-        links.append(scratch.keep(texts.repartition("leader").sortWithinPartitions("leader").mapInArrow(_compare_all(size, percent), "leader bigint, member bigint")))
-
-        large = placed.where("not few").select("leader", "member", "many")
-        members = large.join(source.select(F.col("mark").alias("m"), F.col("text").alias("member_text")), F.col("member") == F.col("m"))
-        both = members.join(source.select(F.col("mark").alias("l"), F.col("text").alias("leader_text")), F.col("leader") == F.col("l"))
-        both = both.join(_usual_differences(large, source, size), F.col("leader") == F.col("led"), "left")
-        compared = scratch.keep(
-            both.select("leader", "member", "many", "usual", "leader_text", "member_text").mapInArrow(
-                _compare(size, percent), "leader bigint, member bigint, linked boolean, groups array<bigint>, early int, own int"
-            )
-        )
-        links.append(compared.where("linked").select("leader", "member"))
-        groups = compared.select(F.posexplode("groups").alias("at", "group"), "member", (~F.col("linked")).alias("open"), F.col("early").alias("n_early"), "own")
-        following = _led(groups.select("group", "member", "open", (F.col("at") < F.col("n_early")).alias("early"), "own"))
-        pairs = scratch.keep(following.groupBy("leader", "member").agg(F.max("many").alias("many")))
-    if links:
-        joined = links[0]
-        for more in links[1:]:
-            joined = joined.union(more)
-        roots = components(scratch, joined)
-    else:
-        roots = spark.createDataFrame([], "node bigint, root bigint")
-    rooted = scratch.keep(sets.join(roots, F.col("mark") == F.col("node"), "left").select("doc_id", "n_shingles", F.coalesce("root", "mark").alias("root")))
-    smallest = scratch.keep(rooted.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("smallest")).withColumnRenamed("root", "of"))
-    return rooted.join(smallest, F.col("root") == F.col("of"), "left").select("doc_id", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id"))
+    packed = texts.mapInArrow(_index(size, percent, plan, parts, frequent_slots(described)), PACKED)
+    roots = link_alike(scratch, docs, sets, groups_by_key(scratch, packed, parts), size, percent)
+    return smallest_connected(scratch, sets, roots)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:

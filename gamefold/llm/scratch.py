@@ -20,14 +20,27 @@ class Scratch:
     def __init__(self, spark: SparkSession, name: str) -> None:
         self.spark = spark
         self.folder = f"{shared_dir(spark)}/gamefold/scratch/{name}-{uuid.uuid4().hex}"
-        self._written: list[tuple[DataFrame, str]] = []
+        self._written: list[tuple[DataFrame, str, str | None]] = []
 
     def keep(self, table: DataFrame) -> DataFrame:
         """Write ``table`` and return it as read from there."""
         path = f"{self.folder}/{uuid.uuid4().hex}"
         table.write.parquet(path)
         kept = self.spark.read.schema(table.schema).parquet(path)
-        self._written.append((kept, path))
+        self._written.append((kept, path, None))
+        return kept
+
+    def keep_by(self, table: DataFrame, column: str) -> DataFrame:
+        """Like ``keep``, but in buckets by ``column``: joins on it leave the rows where they lie.
+
+        Spark knows the buckets from a table in its catalog, which stays there until ``drop``.
+        """
+        path, name = f"{self.folder}/{uuid.uuid4().hex}", f"scratch_{uuid.uuid4().hex}"
+        buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        writer = table.repartition(buckets, column).write.bucketBy(buckets, column).sortBy(column)
+        writer.option("path", path).saveAsTable(name, format="parquet")
+        kept = self.spark.table(name)
+        self._written.append((kept, path, name))
         return kept
 
     def drop(self, *tables: DataFrame) -> None:
@@ -36,5 +49,7 @@ class Scratch:
         for table in tables:
             entry = next(x for x in self._written if x[0] is table)
             self._written.remove(entry)
+            if entry[2]:
+                self.spark.sql(f"DROP TABLE {entry[2]}")
             path = context._jvm.org.apache.hadoop.fs.Path(entry[1])
             path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)

@@ -17,7 +17,6 @@ import string
 import sys
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import accumulate
 
 import pyarrow as pa
@@ -46,6 +45,8 @@ ALPHABETS = (
     string.digits + string.ascii_letters,
     string.digits + string.ascii_letters + "+/",
 )
+KNOWN: dict[tuple[str, int], int] = {}  # what random strings cost; at most LONGEST for each alphabet
+TURNS = 0.3  # share of neighbours of different case from which letters alone look random
 
 # Names that code uses often; strings made of them are not secrets.
 IDENTIFIERS = (
@@ -79,10 +80,11 @@ def further_bytes(value: str, around: str) -> int:
     return len(compressor.compress(value.encode())) - len(compressor.compress(b""))
 
 
-@lru_cache(maxsize=1 << 16)
 def random_bytes(alphabet: str, length: int) -> int:
     """Compressed bytes that a random string costs."""
-    return further_bytes("".join(random.Random(length).choices(alphabet, k=length)), "")
+    if (alphabet, length) not in KNOWN:
+        KNOWN[alphabet, length] = further_bytes("".join(random.Random(length).choices(alphabet, k=length)), "")
+    return KNOWN[alphabet, length]
 
 
 def novelty(text: str, start: int, end: int) -> float:
@@ -139,7 +141,8 @@ def find_spans(text: str, scans: dict[str, re.Pattern]) -> list[tuple[int, int,
     for spans in candidates(text, scans):
         for start, end in spans:
             value = text[start:end]
-            mixed = any(map(str.isdigit, value)) and any(map(str.isalpha, value))
+            letters = any(map(str.isalpha, value))
+            mixed = letters and (any(map(str.isdigit, value)) or sum(a.isupper() != b.isupper() for a, b in zip(value, value[1:])) >= TURNS * len(value))
             known = reached[bisect_left(starts, end)] > start
             if mixed and not known and novelty(text, start, end) >= NOVELTY:
                 found.append((start, 3, end))

@@ -4,11 +4,13 @@ A word is a run of bytes other than the space and the control characters tab to
 carriage return; A-Z count as a-z.  Both rules only touch ASCII bytes, so they
 hold for UTF-8 text without decoding it.  A word's hash is a polynomial over its
 bytes, read off one running sum per block of text, which costs a few
-nanoseconds a byte whatever the number of words.
+nanoseconds a byte whatever the number of words.  Very long words can be made so
+that such hashes meet, so they get a cryptographic one.
 """
 
 from __future__ import annotations
 
+import hashlib
 import sys
 from collections.abc import Iterator
 
@@ -20,6 +22,7 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK = 1 << 16
+LONG = 256  # letters from which a word is hashed by itself
 _BASE = 0x9E3779B97F4A7C15
 _FACTORS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 
@@ -41,10 +44,22 @@ def _is_space(data: np.ndarray) -> np.ndarray:
     return (data == 32) | (data - np.uint8(9) < 5)
 
 
+def _lower(data: np.ndarray) -> np.ndarray:
+    """Bytes with A-Z as a-z."""
+    return data | ((data - np.uint8(65) < 26).view(np.uint8) << np.uint8(5))
+
+
 def _letters(data: np.ndarray) -> np.ndarray:
-    """Bytes with A-Z as a-z, from 1, ready to be weighted."""
-    lower = data | ((data - np.uint8(65) < 26).view(np.uint8) << np.uint8(5))
-    return lower.astype(np.uint64) + np.uint64(1)
+    """Lowered bytes, from 1, ready to be weighted."""
+    return _lower(data).astype(np.uint64) + np.uint64(1)
+
+
+def _digest(pieces: Iterator[np.ndarray]) -> np.uint64:
+    """The hash of a long word, given its bytes piece by piece."""
+    found = hashlib.blake2b(digest_size=8)
+    for piece in pieces:
+        found.update(_lower(piece).tobytes())
+    return np.frombuffer(found.digest(), np.uint64)[0]
 
 
 def _factors() -> tuple[np.ndarray, np.ndarray]:
@@ -62,7 +77,10 @@ def _block_hashes(data: np.ndarray, cuts: np.ndarray, up: np.ndarray, down: np.n
     ends = np.flatnonzero(edge[1:] & word) + 1
     total = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_letters(data) * up[: len(data)], out=total[1:])
-    return mix((total[ends] - total[begins]) * down[begins]), begins
+    hashes = mix((total[ends] - total[begins]) * down[begins])
+    for k in np.flatnonzero(ends - begins >= LONG).tolist():
+        hashes[k] = _digest(iter([data[begins[k] : ends[k]]]))
+    return hashes, begins
 
 
 def _long_hashes(data: np.ndarray, up: np.ndarray, down: np.ndarray) -> np.ndarray:
@@ -73,15 +91,14 @@ def _long_hashes(data: np.ndarray, up: np.ndarray, down: np.ndarray) -> np.ndarr
         if end < len(data):
             gaps = np.flatnonzero(_is_space(data[at:end]))
             if not len(gaps):  # one word longer than a block: hash it piece by piece
-                total, start = np.uint64(0), at
+                pieces = []
                 while at < len(data) and not _is_space(data[at : at + 1])[0]:
                     stop = min(at + BLOCK, len(data))
                     gaps = np.flatnonzero(_is_space(data[at:stop]))
                     stop = at + int(gaps[0]) if len(gaps) else stop
-                    piece = np.sum(_letters(data[at:stop]) * up[: stop - at], dtype=np.uint64)
-                    total = total + piece * np.uint64(pow(_BASE, at - start, 1 << 64))
+                    pieces.append(data[at:stop])
                     at = stop
-                parts.append(mix(np.array([total], dtype=np.uint64)))
+                parts.append(np.array([_digest(iter(pieces))], dtype=np.uint64))
                 continue
             end = at + int(gaps[-1]) + 1
         parts.append(_block_hashes(data[at:end], np.array([0]), up, down)[0])
