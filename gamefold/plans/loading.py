@@ -21,7 +21,7 @@ from gamefold.sources.files import load_table, scan_csv
 from gamefold.sources.landed import LINE_KEY, check_lines, data_lines, lines_under, parse_lines
 from gamefold.sources.sinks import land_csv, read_landed_csv, sink_csv
 from gamefold.sources.specs import resolve_spec, validate_specs
-from gamefold.sources.tables import VersionedTable, read_table
+from gamefold.sources.tables import VersionedTable, read_table, stored_copy
 
 ACTIVITY_PREFIX = "landing/activity/"
 SALES_PREFIX = "landing/sales/"
@@ -139,25 +139,26 @@ def run_merge_and_reports(spark: SparkSession, folder: str) -> DataFrame:
         lines_under(lines, activity_spec.location), activity_spec.declared_schema(), activity_spec.has_header
     ).drop(*LINE_KEY)
     sales = parse_lines(lines_under(lines, sales_spec.location), SALES_SCHEMA, header=True).drop(*LINE_KEY)
-    return _merge_and_report(activity, sales, activity_spec.handle_nulls, job_dir(spark, "pipeline", source=folder))
+    return merge_and_report(activity, sales, activity_spec.handle_nulls, job_dir(spark, "pipeline", source=folder))
 
 
 def merge_and_report_csv_files(spark: SparkSession, folder: str) -> DataFrame:
     """The same pipeline over CSV files in storage.
 
     ``folder`` holds ``table_specs.parquet`` and, at each spec's location, a folder of
-    CSV files.  Specs that aren't valid are refused.
+    CSV files.  Specs that aren't valid are refused.  Fields may hold line breaks, so each
+    file is read by one task.
     """
     specs = read_table(spark, folder, "table_specs")
     activity_spec, sales_spec = resolve_spec(specs, "activity"), resolve_spec(specs, "sales")
-    activity = load_table(spark, activity_spec, folder)
-    sales = scan_csv(spark, f"{folder.rstrip('/')}/{sales_spec.location.strip('/')}", SALES_SCHEMA, header=True)
-    return _merge_and_report(activity, sales, activity_spec.handle_nulls, job_dir(spark, "pipeline", source=folder))
+    activity = load_table(spark, activity_spec, folder, multiLine="true")
+    sales = scan_csv(spark, f"{folder.rstrip('/')}/{sales_spec.location.strip('/')}", SALES_SCHEMA, header=True, multiLine="true")
+    return merge_and_report(activity, sales, activity_spec.handle_nulls, job_dir(spark, "pipeline", source=folder))
 
 
-def _merge_and_report(activity: DataFrame, sales: DataFrame, policy: str, out: str) -> DataFrame:
-    table = merge_sources(clean_table(sales, policy), activity_rollup(clean_table(activity, policy)))
-    table = table.checkpoint()
+def merge_and_report(activity: DataFrame, sales: DataFrame, policy: str, out: str) -> DataFrame:
+    """Clean both tables, merge them, and save the merged table as CSV and its five reports under ``out``."""
+    table = stored_copy(merge_sources(clean_table(sales, policy), activity_rollup(clean_table(activity, policy))), "merged")
     sink_csv(table, f"{out}/merged")
     report_suite_of(table, f"{out}/reports", materialized=True)
     return table

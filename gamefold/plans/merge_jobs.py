@@ -9,7 +9,7 @@ from gamefold.operators.merge import distinct_attributes, merge_sources
 from gamefold.operators.rollup import activity_rollup
 from gamefold.session import job_dir
 from gamefold.sources.sinks import read_csv_folder, sink_csv
-from gamefold.sources.tables import read_activity, read_sales
+from gamefold.sources.tables import read_activity, read_sales, stored_copy
 
 
 def cleaned_activity(spark: SparkSession, folder: str, policy: str = "use_zero") -> DataFrame:
@@ -88,7 +88,7 @@ def merge_sources_all(spark: SparkSession, folder: str) -> DataFrame:
     The CSV copy, written in parallel, goes to the input's folder under
     ``<shared>/gamefold/merged``, replacing the previous one; the returned rows are the merged table itself.
     """
-    table = merged(spark, folder).checkpoint()
+    table = stored_copy(merged(spark, folder), "merged")
     sink_csv(table, job_dir(spark, "merged", source=folder))
     return table
 

@@ -11,6 +11,7 @@ from gamefold.operators.points import sales_vs_metric
 from gamefold.operators.topn import top_n_with_other
 from gamefold.plans.merge_jobs import merged
 from gamefold.session import job_dir
+from gamefold.sources.tables import stored_copy
 
 # The five reports of the suite: (report name, kind, column).
 SUITE = [
@@ -48,13 +49,13 @@ def stacked(report: str, kind: str, column: str, rows: DataFrame) -> DataFrame:
 def report_suite_of(table: DataFrame, out_dir: str, n: int = 20, materialized: bool = False) -> DataFrame:
     """Compute and save the five reports from one materialized merged table.
 
-    ``table`` is checkpointed first, so the five reports read one stored copy
-    instead of recomputing the merge five times.  Each report is written to its
+    ``table`` is stored first, so the five reports read a few columns each of one
+    copy instead of recomputing the merge five times.  Each report is written to its
     own parquet folder under ``out_dir``, replacing an earlier run's copy.  The
     returned rows stack the saved reports.  Pass ``materialized=True`` when
     ``table`` is already stored.
     """
-    stored = table if materialized else table.checkpoint()
+    stored = table if materialized else stored_copy(table, "merged")
     parts = []
     for report, kind, column in SUITE:
         rows = build_report(stored, kind, column, n)

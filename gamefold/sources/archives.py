@@ -3,9 +3,9 @@
 Spark's readers do not open zip files, so archives are unpacked by an
 Arrow-batched ``mapInPandas`` step on the executors.  Archives are spread over
 tasks by a hash of their name first (a shuffle of the compressed bytes, far
-smaller than what they unpack to), and every task emits its lines in bounded
-batches, so no archive's lines are gathered in one place and nothing passes
-through the driver.
+smaller than what they unpack to).  A task reads its members piece by piece and
+emits their lines in bounded batches, so its memory doesn't grow with the size of
+a member, and nothing passes through the driver.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ import io
 import zipfile
 import zlib
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -42,8 +43,10 @@ LINES_STRUCT = T.StructType(
 # What reading a member raises: bad data or checksum, an unknown method, a password.
 DAMAGED = (zipfile.BadZipFile, zlib.error, OSError, ValueError, EOFError, NotImplementedError, RuntimeError)
 
-# Lines emitted per Arrow batch.
+# Lines, and characters, emitted per Arrow batch.
 BATCH_LINES = 50_000
+BATCH_TEXT = 1 << 24
+PIECE = 1 << 20  # bytes of a member read at once
 
 
 def _open(content: bytes) -> zipfile.ZipFile | None:
@@ -71,15 +74,23 @@ def _inventory(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         )
 
 
-def member_lines(text: str) -> list[str]:
-    """Lines of a member's text: split at '\\n', no piece after a final newline,
-    one trailing '\\r' removed from each line."""
-    if text == "":
-        return []
-    pieces = text.split("\n")
-    if text.endswith("\n"):
-        pieces.pop()
-    return [p[:-1] if p.endswith("\r") else p for p in pieces]
+def member_lines(member: BinaryIO) -> Iterator[str]:
+    """Lines of a member: its bytes split at '\\n', no piece after a final newline,
+    decoded as UTF-8, one trailing '\\r' removed from each line."""
+    for line in io.BufferedReader(member, PIECE):
+        text = line.removesuffix(b"\n").decode("utf-8", errors="replace")
+        yield text.removesuffix("\r")
+
+
+def is_whole(archive: zipfile.ZipFile, info: zipfile.ZipInfo) -> bool:
+    """Whether a member can be read to its end, where its checksum is compared."""
+    try:
+        with archive.open(info) as member:
+            while member.read(PIECE):
+                pass
+        return True
+    except DAMAGED:
+        return False
 
 
 def _wanted(member: str, basename_prefix: str) -> bool:
@@ -92,6 +103,8 @@ def _lines(basename_prefix: str, with_unreadable: bool = False):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         out: dict[str, list] = {"archive_name": [], "member_name": [], "line_no": [], "line": []}
 
+        size = 0
+
         def flush() -> pd.DataFrame:
             frame = pd.DataFrame(out).astype({"line_no": "Int64"})
             for v in out.values():
@@ -111,22 +124,23 @@ def _lines(basename_prefix: str, with_unreadable: bool = False):
                 for info in archive.infolist():
                     if info.filename.endswith("/") or not _wanted(info.filename, basename_prefix):
                         continue
-                    try:
-                        text = archive.read(info).decode("utf-8", errors="replace")
-                    except DAMAGED:
+                    if not is_whole(archive, info):
                         if with_unreadable:
                             out["archive_name"].append(name)
                             out["member_name"].append(info.filename)
                             out["line_no"].append(None)
                             out["line"].append(None)
                         continue
-                    for i, line in enumerate(member_lines(text), start=1):
-                        out["archive_name"].append(name)
-                        out["member_name"].append(info.filename)
-                        out["line_no"].append(i)
-                        out["line"].append(line)
-                        if len(out["line"]) >= BATCH_LINES:
-                            yield flush()
+                    with archive.open(info) as member:
+                        for i, line in enumerate(member_lines(member), start=1):
+                            out["archive_name"].append(name)
+                            out["member_name"].append(info.filename)
+                            out["line_no"].append(i)
+                            out["line"].append(line)
+                            size += len(line)
+                            if len(out["line"]) >= BATCH_LINES or size >= BATCH_TEXT:
+                                yield flush()
+                                size = 0
         if out["line"]:
             yield flush()
 

@@ -72,11 +72,13 @@ def register_csv_table(
     schema: T.StructType,
     header: bool,
     database_location: str | None = None,
+    **options: str,
 ) -> None:
     """Create ``database`` if absent and (re)register ``table`` over the CSV folder.
 
     The table is external: dropping or replacing its registration never touches
-    the files.  ``database_location`` places a newly created database.
+    the files.  ``database_location`` places a newly created database; ``options`` are
+    the CSV reader's.
     """
     where = f" LOCATION '{database_location}'" if database_location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
@@ -87,10 +89,21 @@ def register_csv_table(
         source="csv",
         schema=schema,
         header=str(header).lower(),
-        escape='"',
+        **{"escape": '"', **options},
     )
 
 
+def scan_table(spark: SparkSession, database: str, table: str, schema: T.StructType | None = None) -> DataFrame:
+    """The rows of a registered table, with the columns its catalog entry declares.
+
+    With ``schema``, a table that declares other names or types is refused.
+    """
+    rows = spark.table(f"`{database}`.`{table}`")
+    if schema and [(f.name, f.dataType) for f in rows.schema] != [(f.name, f.dataType) for f in schema]:
+        raise ValueError(f"{database}.{table} has columns {rows.schema.simpleString()}, not {schema.simpleString()}")
+    return rows
+
+
 def schema_of(rows: list) -> T.StructType:
     """The Spark schema of inferred ``(position, column_name, data_type)`` rows."""
     ordered = sorted(rows, key=lambda r: r["position"])

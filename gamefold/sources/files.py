@@ -9,6 +9,7 @@ is skipped when the files have one, and fields that do not parse become null
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gamefold.schemas import NULL_POLICIES
@@ -27,8 +28,10 @@ CSV_OPTIONS = {
 
 
 def scan_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool = False, **options: str) -> DataFrame:
-    """Read CSV files at ``path`` binding fields by position to ``schema``."""
-    return spark.read.options(**{**CSV_OPTIONS, **options}).schema(schema).csv(path, header=header)
+    """Read CSV files at ``path`` binding fields by position to ``schema``; empty fields, quoted or not, are null."""
+    rows = spark.read.options(**{**CSV_OPTIONS, **options}).schema(schema).csv(path, header=header)
+    texts = [f.name for f in rows.schema.fields if isinstance(f.dataType, T.StringType)]
+    return rows.withColumns({name: F.nullif(F.col(name), F.lit("")) for name in texts})
 
 
 def infer_csv_schema(spark: SparkSession, path: str, header: bool) -> T.StructType:
@@ -40,7 +43,7 @@ def infer_csv_schema(spark: SparkSession, path: str, header: bool) -> T.StructTy
     return spark.read.options(**CSV_OPTIONS).csv(path, header=header, inferSchema=True).schema
 
 
-def load_table(spark: SparkSession, spec: TableSpec, root: str) -> DataFrame:
+def load_table(spark: SparkSession, spec: TableSpec, root: str, **options: str) -> DataFrame:
     """Scan the files of one table spec under ``root``.
 
     Declared specs use their columns and types; autodetected specs use the
@@ -50,7 +53,7 @@ def load_table(spark: SparkSession, spec: TableSpec, root: str) -> DataFrame:
         raise InvalidSpec(f"table spec {spec.spec_id} ({spec.name}) is invalid: unknown policy")
     path = f"{root.rstrip('/')}/{spec.location.strip('/')}"
     schema = infer_csv_schema(spark, path, spec.has_header) if spec.autodetect else spec.declared_schema()
-    return scan_csv(spark, path, schema, header=spec.has_header)
+    return scan_csv(spark, path, schema, header=spec.has_header, **options)
 
 
 def load_tables(spark: SparkSession, specs: list[TableSpec], root: str) -> dict[str, DataFrame]:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gamefold.schemas import ACTIVITY_COLUMNS
+from gamefold.session import job_dir
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -22,6 +25,16 @@ def read_sales(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "release_sales")
 
 
+def stored_copy(table: DataFrame, name: str) -> DataFrame:
+    """``table`` as written to a new folder and read back, so that several jobs compute it once.
+
+    Unlike a checkpoint it is stored by column: who reads it reads only the columns used.
+    """
+    path = job_dir(table.sparkSession, "copies", f"{name}-{uuid.uuid4().hex}")
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 def table_glob(folder: str, name: str) -> str:
     """A glob that matches exactly one table file.
 
@@ -47,13 +60,17 @@ class VersionedTable:
         found = root.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(root) or []
         return sorted(int(part[len("version=") :]) for f in found for part in f.getPath().toString().split("/") if part.startswith("version="))
 
+    def last(self) -> int:
+        """Number of the last complete version, 0 before the first."""
+        return max(self._numbers("version=*/_SUCCESS"), default=0)
+
     def read(self) -> DataFrame | None:
         """The last complete version, or None before the first."""
-        complete = self._numbers("version=*/_SUCCESS")
-        return self.spark.read.parquet(f"{self.path}/version={complete[-1]}") if complete else None
+        last = self.last()
+        return self.spark.read.parquet(f"{self.path}/version={last}") if last else None
 
-    def write(self, table: DataFrame) -> DataFrame:
-        """Store ``table``, which may read the last version, as the next one."""
-        number = max(self._numbers("version=*"), default=0) + 1
-        table.write.parquet(f"{self.path}/version={number}")
+    def write(self, table: DataFrame, number: int | None = None) -> DataFrame:
+        """Store ``table``, which may read the last version, as the next one, or as version ``number``."""
+        number = number or max(self._numbers("version=*"), default=0) + 1
+        table.write.mode("overwrite").parquet(f"{self.path}/version={number}")
         return self.spark.read.parquet(f"{self.path}/version={number}")

@@ -42,18 +42,25 @@ class BatchLog:
     def before(self, batch_id: int) -> DataFrame:
         return self._read().where(F.col(BATCH) < batch_id).drop(BATCH)
 
+    def numbered(self) -> DataFrame:
+        """All rows with the ``batch_id`` that wrote them."""
+        return self._read()
+
     def all(self) -> DataFrame:
         return self._read().drop(BATCH)
 
+    def of(self, batch_id: int) -> DataFrame:
+        return self._read().where(F.col(BATCH) == batch_id).drop(BATCH)
+
+    def newest(self, *keys: str) -> DataFrame:
+        """For each key the row of the last batch that wrote one."""
+        others = [name for name in self.schema.fieldNames() if name not in keys]
+        last = self._read().groupBy(*keys).agg(F.max_by(F.struct(*others), BATCH).alias("row"))
+        return last.select(*keys, "row.*")
+
     def upto(self, batch_id: int) -> DataFrame:
         return self._read().where(F.col(BATCH) <= batch_id).drop(BATCH)
 
-    def last_before(self, batch_id: int) -> DataFrame:
-        """Rows of the newest batch earlier than ``batch_id`` (a full-state version)."""
-        rows = self._read().where(F.col(BATCH) < batch_id)
-        last = rows.agg(F.max(BATCH)).scalar()
-        return rows.where(F.col(BATCH) == last).drop(BATCH)
-
     def latest(self) -> DataFrame:
         rows = self._read()
         last = rows.agg(F.max(BATCH)).scalar()
@@ -195,3 +202,25 @@ def deduplicated(
         .drop(BATCH)
     )
     return staged.dropDuplicates(keys), running
+
+
+def distinct_rows(
+    stream: DataFrame,
+    keys: list[str],
+    out: str,
+    checkpoint: str,
+    every: str | None = None,
+) -> tuple[DataFrame, list[StreamingQuery]]:
+    """A stream of the rows that :func:`deduplicated` keeps, ready to be aggregated.
+
+    Spark's streaming aggregations that report changes allow no deduplication before
+    them in one query, so the distinct rows are appended to files that the next query
+    reads.  Also returns the queries that are still running.
+    """
+    rows, running = deduplicated(stream, keys, f"{out}/staged", f"{checkpoint}/distinct", every)
+    writer = start_to_files(rows, f"{out}/distinct", f"{checkpoint}/distinct/files", every)
+    if every:
+        running = [*running, writer]
+    else:
+        writer.awaitTermination()
+    return stream.sparkSession.readStream.schema(rows.schema).option("maxFileAge", "36500d").parquet(f"{out}/distinct"), running

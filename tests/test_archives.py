@@ -12,6 +12,11 @@ from gamefold.sources.archives import member_lines
 from tests import brute
 
 
+def lines_of(content):
+    pieces = content.decode("utf-8", errors="replace").split("\n")
+    return [p.removesuffix("\r") for p in (pieces[:-1] if pieces[-1] == "" else pieces)]
+
+
 def _open(content):
     try:
         z = zipfile.ZipFile(io.BytesIO(content))
@@ -48,8 +53,7 @@ def test_landed_lines_and_activity(spark, data_root):
         for info in z.infolist():
             if info.filename.endswith("/") or not info.filename.lower().endswith(".csv"):
                 continue
-            text = z.read(info).decode("utf-8", errors="replace")
-            for i, line in enumerate(member_lines(text), start=1):
+            for i, line in enumerate(lines_of(z.read(info)), start=1):
                 want_lines.append((r["archive_name"], info.filename, i, line))
                 base = info.filename.lower().rsplit("/", 1)[-1]
                 clean = brute.clean(line)
@@ -67,10 +71,8 @@ def test_landed_lines_and_activity(spark, data_root):
 
 
 def test_member_lines_rules():
-    assert member_lines("a\r\nb\n\nc") == ["a", "b", "", "c"]
-    assert member_lines("a\n") == ["a"]
-    assert member_lines("") == []
-    assert member_lines("x\r\r\n") == ["x\r"]
+    for content in (b"a\r\nb\n\nc", b"a\n", b"", b"x\r\r\n", b"\xe2\x82\nb\xff", "\u2028 \u00e9\x0b\n".encode() * 3):
+        assert list(member_lines(io.BytesIO(content))) == lines_of(content)
 
 
 def test_unreadable_archives_are_listed_from_the_same_pass(spark, data_root):
