@@ -8,6 +8,7 @@ shared folder, in a sub-folder keyed by the input folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gamefold.operators.cleaning import clean_table
 from gamefold.operators.merge import merge_sources
@@ -16,7 +17,7 @@ from gamefold.operators.upsert import upsert_by_key
 from gamefold.plans.reports import report_suite_of
 from gamefold.schemas import SALES_SCHEMA
 from gamefold.session import job_dir
-from gamefold.sources.catalog import infer_dataset_schema, register_csv_table, schema_of
+from gamefold.sources.catalog import infer_schemas, register_csv_table, schema_of
 from gamefold.sources.files import load_table, scan_csv
 from gamefold.sources.landed import LINE_KEY, check_lines, data_lines, lines_under, parse_lines
 from gamefold.sources.sinks import land_csv, read_landed_csv, sink_csv
@@ -86,17 +87,14 @@ def catalog_landed_datasets(spark: SparkSession, folder: str) -> DataFrame:
     """
     lines = read_table(spark, folder, "landed_lines")
     datasets = [("activity", ACTIVITY_PREFIX, False), ("sales", SALES_PREFIX, True)]
-    inferred = None
+    inferred = stored_copy(infer_schemas(lines, datasets), "schemas")
     for dataset, prefix, header in datasets:
-        schema_rows = infer_dataset_schema(lines, dataset, prefix, header)
-        schema_rows = schema_rows.checkpoint()
         path = job_dir(spark, "landed", dataset, source=folder)
         data_lines(lines_under(lines, prefix), header=header).select("text").write.mode("overwrite").text(path)
         register_csv_table(
-            spark, CATALOG_DATABASE, dataset, path, schema_of(schema_rows.collect()), header=False,
+            spark, CATALOG_DATABASE, dataset, path, schema_of(inferred.where(F.col("dataset") == dataset).collect()), header=False,
             database_location=job_dir(spark, "warehouse", f"{CATALOG_DATABASE}.db"),
         )
-        inferred = schema_rows if inferred is None else inferred.unionByName(schema_rows)
     return inferred
 
 

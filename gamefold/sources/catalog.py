@@ -2,65 +2,54 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gamefold.sources.landed import class_name, data_lines, field_classes, lines_under
+from gamefold.sources.landed import class_name, data_lines, field_classes
 
 INFERRED_TYPES = {"bigint": T.LongType(), "double": T.DoubleType(), "string": T.StringType()}
 
 
-def _header_columns(lines: DataFrame, dataset: str) -> DataFrame:
-    """Column names from the header line of the dataset's first file, lower-cased."""
-    first = (
-        data_lines(lines.where(F.col("line_no") == 1))
-        .orderBy("file_name")
-        .limit(1)
-    )
-    return first.select(
-        F.lit(dataset).alias("dataset"),
-        F.posexplode("values").alias("pos", "header"),
-    ).select("dataset", (F.col("pos") + 1).alias("position"), F.lower("header").alias("column_name"))
-
-
-def _counted_columns(parsed: DataFrame, dataset: str) -> DataFrame:
-    """Columns c0, c1, ... as many as the most frequent field count (ties: fewer)."""
-    mode = (
-        parsed.groupBy(F.size("values").alias("n"))
-        .count()
-        .orderBy(F.col("count").desc(), F.col("n").asc())
-        .limit(1)
-    )
-    return mode.select(
-        F.lit(dataset).alias("dataset"),
-        F.explode(F.sequence(F.lit(1), F.col("n"))).alias("position"),
-    ).select("dataset", "position", F.concat(F.lit("c"), (F.col("position") - 1).cast("string")).alias("column_name"))
+def infer_schemas(lines: DataFrame, datasets: list[tuple[str, str, bool]]) -> DataFrame:
+    """``dataset, position, column_name, data_type`` of landed datasets, in one pass over their lines.
 
-
-def infer_dataset_schema(lines: DataFrame, dataset: str, prefix: str, header: bool) -> DataFrame:
-    """``dataset, position, column_name, data_type`` for one landed dataset.
+    ``datasets`` has each one's name, the prefix of its files, and whether their first
+    lines are headers.  Names come from the header of the first file, lower-cased; without
+    headers there are as many columns as lines have most often (ties: fewer), named
+    c0, c1, ...
 
     A position's type is ``bigint`` if every non-empty field there is an
     integer within 64 bits, else ``double`` if every one is a decimal number,
-    else ``string``; a position with no non-empty field is ``string``.  Field
-    classes are reduced with a partial aggregation, so the scan never gathers
-    the data on one task.
+    else ``string``; a position with no non-empty field is ``string``.  One aggregation,
+    combined map-side, has a row for each dataset and position.
     """
-    files = lines_under(lines, prefix)
-    parsed = data_lines(files, header=header)
-    columns = _header_columns(files, dataset) if header else _counted_columns(parsed, dataset)
-    classes = (
-        parsed.select(F.posexplode(field_classes(F.col("values"))).alias("pos", "cls"))
-        .groupBy((F.col("pos") + 1).alias("position"))
-        .agg(F.max("cls").alias("cls"))
-        .withColumn("dataset", F.lit(dataset))
+    dataset, header = F.lit(None).cast("string"), F.lit(False)
+    for name, prefix, has_header in datasets:
+        here = F.col("file_name").startswith(prefix)
+        dataset, header = F.when(here, name).otherwise(dataset), header | (here & F.lit(has_header))
+    parsed = data_lines(lines.withColumn("dataset", dataset).where(F.col("dataset").isNotNull()))
+    is_header = header & (F.col("line_no") == 1)
+    names = F.when(is_header, F.transform("values", lambda v: F.struct(F.lit(0).alias("cls"), v.alias("name"))))
+    fields = names.otherwise(F.transform(field_classes(F.col("values")), lambda c: F.struct(c.alias("cls"), F.lit(None).cast("string").alias("name"))))
+    cells = parsed.select("dataset", "file_name", is_header.alias("is_header"), header.alias("headed"), F.posexplode(fields).alias("pos", "field"))
+    positions = cells.groupBy("dataset", "headed", (F.col("pos") + 1).alias("position")).agg(
+        F.max("field.cls").alias("cls"),
+        F.count_if(~F.col("is_header")).alias("n"),
+        F.min(F.when(F.col("is_header"), F.struct("file_name", "field.name"))).alias("first"),
+    )
+    # From here on there are only as many rows as columns.
+    whole, order = Window.partitionBy("dataset"), Window.partitionBy("dataset").orderBy("position")
+    ending = F.col("n") - F.coalesce(F.lead("n").over(order), F.lit(0))  # lines that end at this position
+    counted = positions.withColumn("ending", ending).withColumn("usual", F.max(F.struct("ending", -F.col("position"))).over(whole))
+    columns = counted.withColumn("of", F.min("first.file_name").over(whole)).where(
+        F.when(F.col("headed"), F.col("first.file_name") == F.col("of")).otherwise(F.col("position") <= -F.col("usual")["col2"])
     )
-    return columns.join(classes, ["dataset", "position"], "left").select(
+    return columns.select(
         "dataset",
         F.col("position").cast("int").alias("position"),
-        "column_name",
-        class_name(F.coalesce(F.col("cls"), F.lit(0))).alias("data_type"),
+        F.when(F.col("headed"), F.lower("first.name")).otherwise(F.concat(F.lit("c"), (F.col("position") - 1).cast("string"))).alias("column_name"),
+        class_name(F.col("cls")).alias("data_type"),
     )
 
 

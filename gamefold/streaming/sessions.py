@@ -21,7 +21,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from gamefold.operators.sessions import KEYS, LATE_SECONDS, PAUSE_SECONDS, play_signals, seconds_between
 from gamefold.streaming.ingest import ANY_AGE
-from gamefold.streaming.state import BATCH, BatchLog, start_batches
+from gamefold.streaming.state import BatchLog, start_batches
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -83,9 +83,5 @@ def follow_sessions(stream: DataFrame, out: str, checkpoint: str, every: str | N
     if every:
         return query
     query.awaitTermination()
-    # Open sessions count as their user and title last reported them.
-    rows = log.numbered()
-    last = rows.groupBy(*KEYS).agg(F.max(BATCH).alias("last"))
-    kept = rows.join(last, KEYS).where(F.col("final") | (F.col(BATCH) == F.col("last")))
-    timed = kept.select(*KEYS, F.timestamp_micros("start_micros").alias("session_start"), F.timestamp_micros("end_micros").alias("session_end"), "play_hours", "signals")
+    timed = log.settled(*KEYS).select(*KEYS, F.timestamp_micros("start_micros").alias("session_start"), F.timestamp_micros("end_micros").alias("session_end"), "play_hours", "signals")
     return timed.select(*KEYS, "session_start", "session_end", seconds_between("session_start", "session_end"), "play_hours", "signals")
