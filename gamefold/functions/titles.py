@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import sys
+import unicodedata
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -28,3 +29,21 @@ def normal_title(title: Column) -> Column:
     Lower-casing is full Unicode lower-casing.
     """
     return F.pandas_udf(_normal_titles, T.StringType())(title)
+
+
+def _bare_titles(titles: pd.Series) -> pd.DataFrame:
+    def kept(title: str, groups: str) -> str:
+        return "".join(c for c in title if unicodedata.category(c)[0] in groups)
+
+    plain = titles.fillna("").str.normalize("NFKC").str.lower()
+    return pd.DataFrame({"form": [kept(t, "LMN") for t in plain], "numerals": [kept(t, "N") for t in plain]})
+
+
+def bare_title(title: Column) -> Column:
+    """A title's bare ``form`` and the ``numerals`` in it, as a struct.
+
+    The form is Unicode NFKC in lower case, without all that isn't a letter, mark or
+    numeral: spacing, punctuation, trade marks.  Like ``normal_title`` it is meant for
+    distinct titles.
+    """
+    return F.pandas_udf(_bare_titles, "form string, numerals string")(title)
