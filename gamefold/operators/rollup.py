@@ -48,7 +48,11 @@ def activity_rollup(
     ``total_play_hours`` the hours played and ``unique_player_on_steam`` the
     distinct users.
     """
-    totals = title_totals(activity, key=key, **columns)
+    return as_platform(title_totals(activity, key=key, **columns), tag, divisor)
+
+
+def as_platform(totals: DataFrame, tag: str = "steam", divisor: float = 1_000_000.0) -> DataFrame:
+    """Per-title ``units``, ``hours`` and ``users`` as the rows of :func:`activity_rollup`."""
     return totals.select(
         "name",
         F.lit(tag).alias("platform"),

@@ -6,6 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def latest_by_key(rows: DataFrame, key: str, order: list[str]) -> DataFrame:
+    """Of the rows of each ``key``, the one that is largest in ``order``; null keys are left out."""
+    last = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.max_by(F.struct(*rows.columns), F.struct(*order)).alias("row"))
+    return last.select("row.*")
+
+
 def upsert_by_key(base: DataFrame, updates: DataFrame, key: str, order: list[str]) -> DataFrame:
     """One row per ``key`` found in either input.
 

@@ -156,7 +156,12 @@ def merge_and_report_csv_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_and_report(activity: DataFrame, sales: DataFrame, policy: str, out: str) -> DataFrame:
     """Clean both tables, merge them, and save the merged table as CSV and its five reports under ``out``."""
-    table = stored_copy(merge_sources(clean_table(sales, policy), activity_rollup(clean_table(activity, policy))), "merged")
+    return report_merged(clean_table(sales, policy), activity_rollup(clean_table(activity, policy)), out)
+
+
+def report_merged(sales: DataFrame, rollup: DataFrame, out: str) -> DataFrame:
+    """Merge clean sales with the activity rollup, and save the merged table as CSV and its five reports under ``out``."""
+    table = stored_copy(merge_sources(sales, rollup), "merged")
     sink_csv(table, f"{out}/merged")
     report_suite_of(table, f"{out}/reports", materialized=True)
     return table

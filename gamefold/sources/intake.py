@@ -43,9 +43,10 @@ class FileIntake:
         self.ledger.write(known.union(names.withColumn("run", F.lit(done + 1))))
         return done + 1
 
-    def lines(self) -> DataFrame:
-        """All lines of the files taken in."""
+    def lines(self, after: int = 0) -> DataFrame:
+        """The lines of all files taken in, or of those taken in after run ``after``."""
         done = self.runs()
-        if not done:
+        if done <= after:
             return self.spark.createDataFrame([], STORED).drop("run")
-        return self.spark.read.schema(STORED).parquet(f"{self.path}/lines").where(F.col("run") <= done).drop("run")
+        stored = self.spark.read.schema(STORED).parquet(f"{self.path}/lines")
+        return stored.where((F.col("run") > after) & (F.col("run") <= done)).drop("run")

@@ -10,6 +10,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from gamefold.operators import upkeep
 from gamefold.operators.cleaning import clean_table
 from gamefold.operators.merge import merge_sources
 from gamefold.operators.rollup import activity_rollup
@@ -92,15 +93,37 @@ def test_refresh_goes_on_after_stops_and_rests_without_news(spark, landed, scrat
         with pytest.raises(KeyboardInterrupt):
             refresh.refresh_merged(activity, sales, some, scratch)
     with monkeypatch.context() as stopped:  # after the files are in, before the table is whole
-        stopped.setattr(refresh, "merge_and_report", stop)
+        stopped.setattr(refresh, "report_merged", stop)
         with pytest.raises(KeyboardInterrupt):
             refresh.refresh_merged(activity, sales, some, scratch)
     table = refresh.refresh_merged(activity, sales, some, scratch)
     assert refresh.FileIntake(spark, f"{scratch}/intake").lines().count() == some.count()
-    monkeypatch.setattr(refresh, "merge_and_report", stop)  # nothing new: nothing is computed
+    monkeypatch.setattr(refresh, "report_merged", stop)  # nothing new: nothing is computed
     assert rows_of(refresh.refresh_merged(activity, sales, some, scratch)) == rows_of(table)
 
 
 def test_refresh_without_any_file(spark, landed, scratch):
     activity, sales, lines, _ = landed
     assert rows_of(refresh.refresh_merged(activity, sales, lines.limit(0), scratch)) == rows_of(merged(activity, sales))
+
+
+def test_refresh_adds_to_what_is_stored(spark, landed, scratch):
+    activity, sales, lines, names = landed
+    whole = rows_of(refresh.refresh_merged(activity, sales, lines, f"{scratch}/whole"))
+    refresh.refresh_merged(activity, sales, lines.where(F.col("file_name").isin(names[::3])), f"{scratch}/parts")
+    # The stored activity is in already: a later run doesn't read it again.
+    gone = activity.limit(0)
+    refresh.refresh_merged(gone, sales, lines.where(F.col("file_name").isin(names[1::3] + names[::3])), f"{scratch}/parts")
+    assert rows_of(refresh.refresh_merged(gone, sales, lines, f"{scratch}/parts")) == whole
+
+
+def test_rows_that_come_again_count_once(spark):
+    schema = ACTIVITY_SCHEMA
+    first = [(1, "a", "purchase", 1.0, 0), (None, "a", "play", float("nan"), None), (None, None, None, None, None)]
+    second = [*first, (1, "a", "purchase", 2.0, 0), (0, "a", "play", 3.0, None), (2, None, "play", None, 1), (2, "", "play", 0.0, 1), (3, "b", "Play", 5.0, 0)]
+    none = spark.createDataFrame([], upkeep.TOTALS)
+    once = upkeep.add_to_totals(none, spark.createDataFrame(first, schema))
+    got = upkeep.add_to_totals(once, spark.createDataFrame(second, schema), spark.createDataFrame(first, schema))
+    want = upkeep.add_to_totals(none, spark.createDataFrame(second, schema))
+    assert rows_of(got) == rows_of(want)
+    assert {r.name: (r.units, r.users) for r in got.collect()} == {"a": (3.0, 2), "": (0.0, 2), "b": (0.0, 1)}
