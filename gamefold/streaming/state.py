@@ -60,9 +60,6 @@ class BatchLog:
         last = self._read().groupBy(*keys).agg(F.max_by(F.struct(*others), BATCH).alias("row"))
         return last.select(*keys, "row.*")
 
-    def upto(self, batch_id: int) -> DataFrame:
-        return self._read().where(F.col(BATCH) <= batch_id).drop(BATCH)
-
     def latest(self) -> DataFrame:
         rows = self._read()
         last = rows.agg(F.max(BATCH)).scalar()
@@ -86,34 +83,39 @@ class PartitionedBatchLog(BatchLog):
             .parquet(f"{self.path}/{BATCH}={batch_id}")
         )
 
-    def _read(self) -> DataFrame:
+    def _parts(self) -> DataFrame:
+        """All rows, with their batch and ``part``."""
         full = T.StructType(
             self.schema.fields + [T.StructField(BATCH, T.LongType()), T.StructField(self.part, self.part_type)]
         )
         try:
-            return self.spark.read.schema(full).parquet(self.path).drop(self.part)
+            return self.spark.read.schema(full).parquet(self.path)
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return self.spark.createDataFrame([], full).drop(self.part)
+            return self.spark.createDataFrame([], full)
+
+    def _read(self) -> DataFrame:
+        return self._parts().drop(self.part)
 
     def before_in(self, batch_id: int, values: list) -> DataFrame:
         """Rows of earlier batches whose ``part`` is one of ``values`` (None
-        stands for null); only those partitions are listed and read."""
-        full = T.StructType(
-            self.schema.fields + [T.StructField(BATCH, T.LongType()), T.StructField(self.part, self.part_type)]
-        )
-        try:
-            rows = self.spark.read.schema(full).parquet(self.path)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return self.spark.createDataFrame([], self.schema)
+        stands for null); only those partitions are read."""
         known = [v for v in values if v is not None]
         keep = F.col(self.part).isin(known) if known else F.lit(False)
         if any(v is None for v in values):
             keep = keep | F.col(self.part).isNull()
-        return rows.where((F.col(BATCH) < batch_id) & keep).drop(BATCH, self.part)
+        return self._parts().where((F.col(BATCH) < batch_id) & keep).drop(BATCH, self.part)
+
+    def upto_between(self, batch_id: int, first: int | None, last: int | None) -> DataFrame:
+        """Rows up to a batch whose ``part`` lies from ``first`` (None: from the start) to
+        ``last`` (None: there are none); only those partitions are read."""
+        keep = F.lit(last is not None) & (F.col(BATCH) <= batch_id)
+        if last is not None:
+            keep = keep & (F.col(self.part) <= last)
+        if first is not None:
+            keep = keep & (F.col(self.part) >= first)
+        return self._parts().where(keep).drop(BATCH, self.part)
 
 
 def start_batches(
