@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gamefold.session import shared_dir
 
+PIECE = 8 << 20  # bytes that are handed over at once
+
 
 class Scratch:
     """A new folder for one run's intermediate tables."""
@@ -43,6 +45,18 @@ class Scratch:
         self._written.append((kept, path, name))
         return kept
 
+    def keep_file(self, name: str, data: bytes) -> str:
+        """Write ``data`` as one file and return its path, for executors to fetch."""
+        context = self.spark.sparkContext
+        path = context._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{name}")
+        out = path.getFileSystem(context._jsc.hadoopConfiguration()).create(path)
+        try:
+            for at in range(0, len(data), PIECE):
+                out.write(data[at : at + PIECE])
+        finally:
+            out.close()
+        return path.toString()
+
     def drop(self, *tables: DataFrame) -> None:
         """Delete tables that this object wrote, once nothing lazy reads them any more."""
         context = self.spark.sparkContext

@@ -10,11 +10,8 @@ per Arrow batch; a hit counts only if the stored string is equal too.
 
 from __future__ import annotations
 
-import atexit
 import os
-import shutil
 import sys
-import tempfile
 import uuid
 from collections.abc import Iterator
 
@@ -24,6 +21,7 @@ import xxhash
 from pyspark import SparkFiles, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
+from gamefold.llm.scratch import Scratch
 from gamefold.sources.tables import read_table
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -53,17 +51,17 @@ def split_url(url: str | None) -> tuple[str, str]:
 class RuleArray:
     """The sorted digest array, written once and memory-mapped by its readers."""
 
-    FILES = ("keys", "offsets", "strings", "lengths")
-
     @staticmethod
-    def write(prefix: str, rules: list[tuple[str, str, str]]) -> None:
-        """``rules``: (verdict, host, path prefix); of equal host and path the last counts."""
+    def files(rules: list[tuple[str, str, str]]) -> dict[str, np.ndarray]:
+        """What each file holds.  ``rules``: (verdict, host, path prefix); of equal host and path the last counts."""
         texts = {host + path: (verdict, len(host)) for verdict, host, path in rules}
         entries = sorted((xxhash.xxh64_intdigest(t), f"{verdict[0]}{size}|{t}".encode()) for t, (verdict, size) in texts.items())
-        np.array([k for k, _ in entries], np.uint64).tofile(f"{prefix}keys")
-        np.cumsum([0, *(len(s) for _, s in entries)], dtype=np.int64).tofile(f"{prefix}offsets")
-        np.frombuffer(b"".join(s for _, s in entries) or b"\0", np.uint8).tofile(f"{prefix}strings")
-        np.array(sorted({len(path) for _, _, path in rules}), np.int64).tofile(f"{prefix}lengths")
+        return {
+            "keys": np.array([k for k, _ in entries], np.uint64),
+            "offsets": np.cumsum([0, *(len(s) for _, s in entries)], dtype=np.int64),
+            "strings": np.frombuffer(b"".join(s for _, s in entries), np.uint8),
+            "lengths": np.array(sorted({len(path) for _, _, path in rules}), np.int64),
+        }
 
     def __init__(self, prefix: str) -> None:
         read = lambda name, kind: np.memmap(prefix + name, kind, "r") if os.path.getsize(prefix + name) else np.empty(0, kind)
@@ -111,19 +109,15 @@ def judge_urls(spark: SparkSession, urls: DataFrame, rules: list[tuple[str, str,
     included, gets ``default`` and a null rule.  Lists over 2 GB are refused: every
     executor keeps a copy on disk.
     """
-    prefix = os.path.realpath(tempfile.mkdtemp(prefix="url-rules-"))
-    atexit.register(shutil.rmtree, prefix, ignore_errors=True)  # executors fetch the files while jobs run
-    prefix += f"/{uuid.uuid4().hex}-"
-    RuleArray.write(prefix, rules)
-    files = [prefix + name for name in RuleArray.FILES]
-    if sum(map(os.path.getsize, files)) > MAX_LIST_BYTES:
+    files = RuleArray.files(rules)
+    if sum(data.nbytes for data in files.values()) > MAX_LIST_BYTES:
         raise ValueError("the rule list is too long to copy to every executor; judge with parts of it")
-    for file in files:
-        spark.sparkContext.addFile(file)
-    name = os.path.basename(prefix)
+    scratch, prefix = Scratch(spark, "url-rules"), f"{uuid.uuid4().hex}-"
+    for name, data in files.items():
+        spark.sparkContext.addFile(scratch.keep_file(prefix + name, data.tobytes()))
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        array = RuleArray(SparkFiles.get(name))
+        array = RuleArray(SparkFiles.get(prefix))
         for batch in batches:
             parts = [split_url(url) for url in batch.column("url").to_pylist()]
             found = array.match(parts)

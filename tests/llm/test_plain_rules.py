@@ -221,6 +221,8 @@ def test_very_long_texts(spark):
 def test_empty_tables(spark):
     urls = spark.createDataFrame([], "page_id bigint, url string")
     assert url_rules.judge_urls(spark, urls, url_rules.CRAWL_RULES).count() == 0
+    some = spark.createDataFrame([(1, "http://a.net/"), (None, None)], urls.schema)
+    assert [r.verdict for r in url_rules.judge_urls(spark, some, []).collect()] == ["allow"] * 2
     turns = spark.createDataFrame([], "conv_id bigint, turn int, role string, text string")
     both = preferences.conversations(turns).select("conv_id", F.col("turns").alias("chosen"), F.col("turns").alias("rejected"))
     assert preferences.format_preferences(both).count() == 0
