@@ -5,12 +5,14 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 BATCH = "batch_id"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 class BatchLog:
@@ -118,6 +120,20 @@ class PartitionedBatchLog(BatchLog):
         return self._parts().where(keep).drop(BATCH, self.part)
 
 
+def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a query that keeps its state on disk, as the state of a growing log outgrows memory.
+
+    A store that the session names stands, and so does the one that a checkpoint began with.
+    """
+    if spark.conf.get(STATE_STORE, None):
+        return writer.start()
+    spark.conf.set(STATE_STORE, ON_DISK)
+    try:
+        return writer.start()  # the query takes its settings along
+    finally:
+        spark.conf.unset(STATE_STORE)
+
+
 def start_batches(
     stream: DataFrame,
     process: Callable[[DataFrame, int], None],
@@ -134,7 +150,7 @@ def start_batches(
     """
     writer = stream.writeStream.outputMode(mode).foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.start()
+    return _start(stream.sparkSession, writer)
 
 
 def run_batches(
@@ -156,7 +172,7 @@ def start_to_files(stream: DataFrame, path: str, checkpoint: str, every: str | N
         .outputMode("append")
     )
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.start()
+    return _start(stream.sparkSession, writer)
 
 
 def run_to_files(stream: DataFrame, path: str, checkpoint: str) -> None:
