@@ -59,9 +59,9 @@ def allocation(documents: int, size: float, differences: int) -> tuple[int, int,
 
     Segments that count twice are indexed with each shingle left out once as well.  The
     cost is that of the keys and of comparing documents that agree by chance, in a
-    segment where both have the same shingle only.  Spare segments make up for those
-    that are empty or hold frequent shingles only, in which many documents agree: who
-    has no more of them than there are spare ones needn't index them.
+    segment where both have the same shingle only.  Spare segments make up for those in
+    which documents may agree by nothing or by frequent shingles only, as many do:
+    who has no more of them than there are spare ones needn't index them.
     """
     if not differences:
         return 1, 0, 0
@@ -72,14 +72,21 @@ def allocation(documents: int, size: float, differences: int) -> tuple[int, int,
         one, two = mean * math.exp(-mean), mean**2 / 2 * math.exp(-mean)
         chance = COMMON * (single * one**2 + double * (one**2 + two**2))
         best = min(best, (documents * (single + double * (2 + mean)) + PAIR_COST * documents**2 / 2 * chance, double))
-    segments = differences + 1 - best[1]
-    empty = segments * math.exp(-RARE * size / segments)
-    spare = math.ceil(empty + 3 * math.sqrt(empty))
-    return segments + spare, best[1], spare
+    double, segments = best[1], differences + 1 - best[1]
+    mean = RARE * size / segments
+    empty, bare = (segments - double) * math.exp(-mean), double * (1 + mean) * math.exp(-mean)
+    spare = math.ceil(empty + 2 * bare + 3 * math.sqrt(empty + 4 * bare))
+    return segments + spare, double, spare
 
 
 def segment_keys(shingles: np.ndarray, band: int, segments: int, double: int, spare: int, frequent: np.ndarray) -> np.ndarray:
-    """Index keys of one set in one band."""
+    """Index keys of one set in one band.
+
+    Keys made of nothing or of frequent shingles only are left out, but for the first
+    segments that have them, down to where the later ones count no more than the spare
+    ones.  Sets that agree by such keys alone do so in more than that, so both keep
+    the first of these.
+    """
     place = ((shingles >> np.uint64(32)) * np.uint64(segments)) >> np.uint64(32)  # rises with the sorted shingles
     cuts = np.searchsorted(place, np.arange(segments + 1, dtype=np.uint64))
     values = mix(shingles)
@@ -87,11 +94,15 @@ def segment_keys(shingles: np.ndarray, band: int, segments: int, double: int, sp
     np.cumsum(values, out=sums[1:])
     names = mix(np.arange(segments, dtype=np.uint64) + np.uint64(band << 32))
     parts = sums[cuts[1:]] - sums[cuts[:-1]] + names
-    without = parts[place[: cuts[double]].astype(np.int64)] - values[: cuts[double]]
-    rare = np.append(0, np.cumsum(~frequent[_slots(shingles)]))
-    empty = rare[cuts[1:]] == rare[cuts[:-1]]
-    empty[:double] = False
-    return mix(np.concatenate([parts[~empty] if empty.sum() <= spare else parts, without]))
+    own = place[: cuts[double]].astype(np.int64)
+    without = parts[own] - values[: cuts[double]]
+    is_rare = ~frequent[_slots(shingles)]
+    total = np.append(0, np.cumsum(is_rare))
+    rare = total[cuts[1:]] - total[cuts[:-1]]
+    weight = (rare == 0).astype(np.int64)
+    weight[:double] = 2 * (rare[:double] <= 1)
+    needed = (weight > 0) & (np.cumsum(weight[::-1])[::-1] > spare)
+    return mix(np.concatenate([parts[needed | (rare > 0)], without[needed[own] | (rare[own] > is_rare[: cuts[double]])]]))
 
 
 def _slots(shingles: np.ndarray) -> np.ndarray:
