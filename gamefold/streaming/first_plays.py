@@ -1,76 +1,36 @@
 """When buyers first play what they bought, while the activity log arrives.
 
-Each user keeps the purchases that may still change, and the plays that may still answer
-one, in a few states with some titles each: one for every title would cost more than
-the events themselves.  An event may arrive a day late, so a purchase is
-final a day after its first play, or a day after the time for one has run out.
+An event may arrive a day late, so a purchase is final a day after its first play, or a
+day after the time for one has run out.  Until then it is passed on from batch to
+batch, and so are the plays before which a purchase may still arrive.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from gamefold.operators.sessions import KEYS
 from gamefold.streaming.activity import on_time
-from gamefold.streaming.state import BatchLog, start_batches
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from gamefold.streaming.state import BatchLog, start_settling
 
-OPEN_SCHEMA = "titles array<string>, times array<bigint>, bought array<boolean>"
-SLOTS = 4  # states of a user, so that a busy account is spread over tasks
 FOUND_SCHEMA = "user_id int, game_name string, bought bigint, played bigint, final boolean"
-DISORDER = "1 hour"  # how far received_at may run backwards
 DAY = 86_400_000_000
 WITHIN = 14 * DAY  # of a purchase, in microseconds
 
 
-def _settle(key: tuple, purchases: set[int], plays: set[int], arrived: int) -> tuple[list[tuple], set[int], set[int], list[int]]:
-    """Rows of one title's purchases, the purchases and plays still needed, and when each is done with."""
-    rows, pending, due = [], set(), []
-    recent = {play for play in plays if play + DAY >= arrived}  # a purchase just before them may still arrive
-    needed = set(recent)
-    for at in sorted(purchases):
-        first = min((play for play in plays if at <= play <= at + WITHIN), default=None)
-        settles = (at + WITHIN if first is None else first) + DAY
-        rows.append((*key, at, first, settles < arrived))
-        if settles >= arrived:
-            pending.add(at)
-            needed |= {first} - {None}
-            due.append(settles)
-    return rows, pending, needed, due + [play + DAY for play in recent]
+def _settle(events: DataFrame, arrived: int) -> DataFrame:
+    """Purchases and plays with the first play that answers each purchase, and whether they are done with."""
+    later = Window.partitionBy(*KEYS).orderBy(F.desc("at")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    following = F.min(F.when(~F.col("is_purchase"), F.col("at"))).over(later)
+    played = F.when(F.col("is_purchase") & (following <= F.col("at") + WITHIN), following)
+    last = F.when(F.col("is_purchase"), F.coalesce("played", F.col("at") + WITHIN)).otherwise(F.col("at"))
+    return events.withColumn("played", played).withColumn("final", last + DAY < arrived)
 
 
-def _follow(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Add a batch's events to a user's titles; report purchases of titles that have news, and keep those not final."""
-    titles: dict[str, tuple[set[int], set[int]]] = {}
-    for name, at, bought in zip(*state.get) if state.exists else ():
-        titles.setdefault(name, (set(), set()))[not bought].add(at)
-    news = set()
-    for frame in frames:
-        for name, at, bought in zip(frame["game_name"].tolist(), frame["at"].tolist(), frame["bought"].tolist()):
-            titles.setdefault(name, (set(), set()))[not bought].add(at)
-            news.add(name)
-    arrived, rows, kept, due = state.getCurrentWatermarkMs() * 1000, [], [], []
-    for name, (purchases, plays) in titles.items():
-        found, pending, needed, times = _settle((key[0], name), purchases, plays, arrived)
-        if name in news or any(row[-1] for row in found):
-            rows += found
-        kept += [(name, at, True) for at in pending] + [(name, at, False) for at in needed]
-        due += times
-    if kept:
-        state.update(tuple(map(list, zip(*kept))))
-        state.setTimeoutTimestamp(max(min(due) // 1000 + 1, state.getCurrentWatermarkMs() + 1))
-    elif state.exists:
-        state.remove()
-    yield pd.DataFrame(rows, columns=["user_id", "game_name", "bought", "played", "final"]).astype({"played": "Int64"})
+def _report(rows: DataFrame) -> DataFrame:
+    return rows.where("is_purchase").withColumnRenamed("at", "bought")
 
 
 def follow_first_plays(stream: DataFrame, out: str, checkpoint: str, every: str | None = None):
@@ -81,11 +41,10 @@ def follow_first_plays(stream: DataFrame, out: str, checkpoint: str, every: str
     ``every`` the running query.
     """
     log = BatchLog(stream.sparkSession, f"{out}/purchases", T.StructType.fromDDL(FOUND_SCHEMA))
-    events = stream.withWatermark("received_at", DISORDER).where(on_time() & F.col("user_id").isNotNull() & F.col("operation").isin("purchase", "play"))
-    events = events.select(*KEYS, "received_at", F.unix_micros("event_time").alias("at"), (F.col("operation") == "purchase").alias("bought"))
-    found = events.withColumn("slot", F.pmod(F.hash("game_name"), F.lit(SLOTS))).groupBy("user_id", "slot").applyInPandasWithState(_follow, FOUND_SCHEMA, OPEN_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout)
-    query = start_batches(found, log.write, checkpoint, every, mode="update")
+    events = stream.where(on_time() & F.col("user_id").isNotNull() & F.col("operation").isin("purchase", "play"))
+    events = events.select(*KEYS, F.unix_micros("event_time").alias("at"), (F.col("operation") == "purchase").alias("is_purchase"), "received_at")
+    query = start_settling(events, _settle, _report, log, out, checkpoint, every)
     if every:
         return query
     query.awaitTermination()
-    return log.settled(*KEYS).select(*KEYS, F.timestamp_micros("bought").alias("bought_at"), F.timestamp_micros("played").alias("first_played_at"))
+    return log.reported().select(*KEYS, F.timestamp_micros("bought").alias("bought_at"), F.timestamp_micros("played").alias("first_played_at"))

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 BATCH = "batch_id"
+DISORDER = 3_600_000_000  # microseconds that received_at may run backwards
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -50,6 +51,12 @@ class BatchLog:
         last = rows.groupBy(*keys).agg(F.max(BATCH).alias("last"))
         return rows.join(last, list(keys)).where(F.col("final") | (F.col(BATCH) == F.col("last"))).drop(BATCH, "last")
 
+    def reported(self) -> DataFrame:
+        """Rows written as ``final``, and the others as the last batch reported them."""
+        rows = self._read()
+        last = rows.agg(F.max(BATCH)).scalar()
+        return rows.where(F.col("final") | (F.col(BATCH) == last)).drop(BATCH)
+
     def all(self) -> DataFrame:
         return self._read().drop(BATCH)
 
@@ -163,6 +170,42 @@ def run_batches(
     start_batches(stream, process, checkpoint, mode=mode).awaitTermination()
 
 
+def start_settling(
+    stream: DataFrame,
+    settle: Callable[[DataFrame, int], DataFrame],
+    report: Callable[[DataFrame], DataFrame],
+    log: BatchLog,
+    out: str,
+    checkpoint: str,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Follow events as long as later ones can change what they are part of.
+
+    ``settle`` gets the distinct events that are open, without ``received_at``, and up to
+    which microsecond all have arrived; it adds whether each is ``final``.  ``log`` stores
+    what ``report`` makes of them.  Each batch passes the events still open on to
+    the next, so it costs what its own rows and the open ones cost.
+    """
+    spark = stream.sparkSession
+    schema = T.StructType([f for f in stream.schema.fields if f.name != "received_at"])
+    still_open = BatchLog(spark, f"{out}/open", schema)
+    marks = BatchLog(spark, f"{out}/arrived", T.StructType.fromDDL("micros bigint"))
+
+    def process(new: DataFrame, batch_id: int) -> None:
+        newest = new.agg(F.max(F.unix_micros("received_at")).alias("micros")).union(marks.of(batch_id - 1))
+        marks.write(newest.agg(F.max("micros").alias("micros")), batch_id)
+        arrived = (marks.of(batch_id).first()[0] or 0) - DISORDER
+        events = new.select(*schema.fieldNames()).union(still_open.of(batch_id - 1)).distinct()
+        rows = settle(events, arrived).persist()
+        try:
+            log.write(report(rows), batch_id)
+            still_open.write(rows.where("not final"), batch_id)
+        finally:
+            rows.unpersist()
+
+    return start_batches(stream, process, checkpoint, every)
+
+
 def start_to_files(stream: DataFrame, path: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Append a stateless stream to a parquet folder with exactly-once commits."""
     writer = (
