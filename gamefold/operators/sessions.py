@@ -21,22 +21,30 @@ def play_signals(signals: DataFrame) -> DataFrame:
     ).where(_micros("received_at") <= _micros("event_time") + LATE_SECONDS * 1_000_000)
 
 
-def title_sessions(signals: DataFrame) -> DataFrame:
-    """One row per session of a user and title, copies of a signal counted once.
+def numbered_signals(events: DataFrame) -> DataFrame:
+    """Distinct signals with the number of their ``session`` of a user and title.
 
     A session ends where the next signal is more than ``PAUSE_SECONDS`` later.
     """
-    events = play_signals(signals).select(*KEYS, "event_time", "value").distinct()
     order = Window.partitionBy(*KEYS).orderBy("event_time")
     pause = _micros("event_time") - F.lag(_micros("event_time")).over(order)
     begins = events.withColumn("begins", F.coalesce(pause > PAUSE_SECONDS * 1_000_000, F.lit(True)).cast("int"))
-    numbered = begins.withColumn("session", F.sum("begins").over(order))
-    found = numbered.groupBy(*KEYS, "session").agg(
+    return begins.withColumn("session", F.sum("begins").over(order)).drop("begins")
+
+
+def session_totals(numbered: DataFrame, *also: str) -> DataFrame:
+    """One row per session of numbered signals; columns of ``also`` have one value in a session."""
+    return numbered.groupBy(*KEYS, "session", *also).agg(
         F.min("event_time").alias("session_start"),
         F.max("event_time").alias("session_end"),
         F.coalesce(F.sum("value"), F.lit(0.0)).alias("play_hours"),
         F.count(F.lit(1)).alias("signals"),
     )
+
+
+def title_sessions(signals: DataFrame) -> DataFrame:
+    """One row per session of a user and title, copies of a signal counted once."""
+    found = session_totals(numbered_signals(play_signals(signals).select(*KEYS, "event_time", "value").distinct()))
     return found.select(*KEYS, "session_start", "session_end", seconds_between("session_start", "session_end"), "play_hours", "signals")
 
 

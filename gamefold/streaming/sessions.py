@@ -1,71 +1,40 @@
 """Play sessions while the signals arrive.
 
 Session windows of Spark close by the latest event time seen, and one device whose clock
-runs ahead would close the sessions of all others.  So each user and title keeps its
-open sessions in state of its own, and the time of arrival tells when one is final: a
-signal may come a day late, and must follow within half an hour of the session's end.
+runs ahead would close the sessions of all others.  Here the time of arrival tells when a
+session is final: a signal may come a day late, and must follow within half an hour of
+the session's end.  Until then its signals are passed on from batch to batch.
 """
 
 from __future__ import annotations
 
-import math
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from gamefold.operators.sessions import KEYS, LATE_SECONDS, PAUSE_SECONDS, play_signals, seconds_between
-from gamefold.streaming.ingest import ANY_AGE
-from gamefold.streaming.state import BatchLog, start_batches
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from gamefold.operators.sessions import KEYS, LATE_SECONDS, PAUSE_SECONDS, numbered_signals, play_signals, seconds_between, session_totals
+from gamefold.streaming.ingest import table_stream
+from gamefold.streaming.state import BatchLog, start_settling
 
 SIGNALS_SCHEMA = "user_id bigint, game_name string, operation string, value double, event_time timestamp, received_at timestamp"
-OPEN_SCHEMA = "times array<bigint>, hours array<double>"
 FOUND_SCHEMA = "user_id bigint, game_name string, start_micros bigint, end_micros bigint, play_hours double, signals bigint, final boolean"
-DISORDER = "1 hour"  # how far received_at may run backwards
-PAUSE, WAIT = PAUSE_SECONDS * 1_000_000, (PAUSE_SECONDS + LATE_SECONDS) * 1_000_000
+WAIT = (PAUSE_SECONDS + LATE_SECONDS) * 1_000_000
 
 
-def signal_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
+def signal_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Client signals read as a stream from parquet files at ``path``."""
-    return spark.readStream.schema(SIGNALS_SCHEMA).option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", ANY_AGE).parquet(path)
+    return table_stream(spark, SIGNALS_SCHEMA, path, files_per_batch)
 
 
-def _sessions(events: list[tuple[int, float | None]]) -> Iterator[list[tuple[int, float | None]]]:
-    """Events in order of time, cut where a pause is too long."""
-    begin = 0
-    for k in range(1, len(events) + 1):
-        if k == len(events) or events[k][0] - events[k - 1][0] > PAUSE:
-            yield events[begin:k]
-            begin = k
+def _settle(events: DataFrame, arrived: int) -> DataFrame:
+    """Signals with their session, and whether it is final."""
+    end = F.max(F.unix_micros("event_time")).over(Window.partitionBy(*KEYS, "session"))
+    return numbered_signals(events).withColumn("final", end + WAIT < arrived)
 
 
-def _follow(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Add a batch's signals to a user's open sessions of a title; report them all, and keep those not final."""
-    nan = math.nan  # one object, so that equal events are equal
-    events = set(zip(*state.get)) if state.exists else set()
-    events = {(at, nan if hours is not None and hours != hours else hours) for at, hours in events}
-    for frame in frames:
-        for at, hours, known in zip(frame["at"].tolist(), frame["value"].tolist(), frame["known"].tolist()):
-            events.add((at, None if not known else nan if hours != hours else hours))
-    arrived, rows, kept = state.getCurrentWatermarkMs() * 1000, [], []
-    for session in _sessions(sorted(events, key=lambda e: (e[0], str(e[1])))):
-        final = session[-1][0] + WAIT < arrived
-        kept += [] if final else session
-        rows.append((*key, session[0][0], session[-1][0], sum((h for _, h in session if h is not None), 0.0), len(session), final))
-    if kept:
-        state.update(([at for at, _ in kept], [hours for _, hours in kept]))
-        ends = [session[-1][0] for session in _sessions(kept)]
-        state.setTimeoutTimestamp(max((min(ends) + WAIT) // 1000 + 1, state.getCurrentWatermarkMs() + 1))
-    elif state.exists:
-        state.remove()
-    yield pd.DataFrame(rows, columns=["user_id", "game_name", "start_micros", "end_micros", "play_hours", "signals", "final"])
+def _report(rows: DataFrame) -> DataFrame:
+    found = session_totals(rows, "final")
+    return found.withColumns({"start_micros": F.unix_micros("session_start"), "end_micros": F.unix_micros("session_end")})
 
 
 def follow_sessions(stream: DataFrame, out: str, checkpoint: str, every: str | None = None):
@@ -73,15 +42,11 @@ def follow_sessions(stream: DataFrame, out: str, checkpoint: str, every: str | N
 
     Returns all sessions, those still open included, or with ``every`` the running query.
     """
-    spark = stream.sparkSession
-    log = BatchLog(spark, f"{out}/sessions", T.StructType.fromDDL(FOUND_SCHEMA))
-    signals = play_signals(stream.withWatermark("received_at", DISORDER))
-    events = signals.select(*KEYS, "received_at", F.unix_micros("event_time").alias("at"), "value", F.col("value").isNotNull().alias("known"))
-    found = events.groupBy(*KEYS).applyInPandasWithState(_follow, FOUND_SCHEMA, OPEN_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout)
-    found = found.withColumn("play_hours", F.coalesce("play_hours", F.lit(math.nan)))  # pandas takes NaN for null
-    query = start_batches(found, log.write, checkpoint, every, mode="update")
+    log = BatchLog(stream.sparkSession, f"{out}/sessions", T.StructType.fromDDL(FOUND_SCHEMA))
+    signals = play_signals(stream).select(*KEYS, "event_time", "value", "received_at")
+    query = start_settling(signals, _settle, _report, log, out, checkpoint, every)
     if every:
         return query
     query.awaitTermination()
-    timed = log.settled(*KEYS).select(*KEYS, F.timestamp_micros("start_micros").alias("session_start"), F.timestamp_micros("end_micros").alias("session_end"), "play_hours", "signals")
+    timed = log.reported().select(*KEYS, F.timestamp_micros("start_micros").alias("session_start"), F.timestamp_micros("end_micros").alias("session_end"), "play_hours", "signals")
     return timed.select(*KEYS, "session_start", "session_end", seconds_between("session_start", "session_end"), "play_hours", "signals")

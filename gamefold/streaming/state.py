@@ -45,12 +45,6 @@ class BatchLog:
     def before(self, batch_id: int) -> DataFrame:
         return self._read().where(F.col(BATCH) < batch_id).drop(BATCH)
 
-    def settled(self, *keys: str) -> DataFrame:
-        """Rows written as ``final``, and the others of each key as its last batch reported them."""
-        rows = self._read()
-        last = rows.groupBy(*keys).agg(F.max(BATCH).alias("last"))
-        return rows.join(last, list(keys)).where(F.col("final") | (F.col(BATCH) == F.col("last"))).drop(BATCH, "last")
-
     def reported(self) -> DataFrame:
         """Rows written as ``final``, and the others as the last batch reported them."""
         rows = self._read()

@@ -86,7 +86,7 @@ def test_sessions_of_a_table(spark, signals, scratch):
 
 def test_sessions_of_a_stream_across_stops(spark, signals, scratch):
     want, folder, half = plain(sessions_of(signals)), f"{scratch}/in", len(signals) // 2
-    run = lambda: live.follow_sessions(live.signal_stream(spark, folder), f"{scratch}/out", f"{scratch}/ckpt")
+    run = lambda: live.follow_sessions(live.signal_stream(spark, folder, 1), f"{scratch}/out", f"{scratch}/ckpt")
     stored(signals[:half], folder, 3)
     assert plain(map(tuple, run().collect())) == plain(sessions_of(signals[:half]))
     for name in sorted(os.listdir(stored(signals[half:], f"{scratch}/more", 3))):
