@@ -27,8 +27,11 @@ def normal_title(title: Column) -> Column:
     Spark has no Unicode normalization function, so this runs as an
     Arrow-batched pandas UDF.  Apply it to distinct titles, not to every row.
     Lower-casing is full Unicode lower-casing.
+
+    It is marked as not deterministic because Spark would otherwise move filters on it,
+    and with them the function, below the aggregation that makes titles distinct.
     """
-    return F.pandas_udf(_normal_titles, T.StringType())(title)
+    return F.pandas_udf(_normal_titles, T.StringType()).asNondeterministic()(title)
 
 
 def _bare_titles(titles: pd.Series) -> pd.DataFrame:

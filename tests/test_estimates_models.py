@@ -131,6 +131,12 @@ def test_title_match_audit(spark, data_root, log):
     assert want
 
 
+def test_title_forms_are_made_of_distinct_titles(spark, sf001):
+    plan = audits.title_match_audit(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    made = plan.split("ArrowEvalPython")[1:]
+    assert len(made) == 2 and all("Aggregate" in below.split("Relation")[0] for below in made)
+
+
 def test_prediction_equals_least_squares_fit(spark, data_root):
     rows = models.predict_title_sales_from_activity(spark, f"{data_root}/sf0.01").collect()
     train = [r for r in rows if not r["scored"] and not math.isnan(r["known_sales"])]
